@@ -1,0 +1,25 @@
+"""Joins against dimension-like tables with a checked broadcast.
+
+A side is broadcast only after counting that it is below a row bound; beyond
+it the join is left to a shuffle join, where adaptive execution can still
+switch strategy and split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(left: DataFrame, right: DataFrame, on, how: str = "left",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``right`` into ``left``, broadcasting ``right`` only when it is small."""
+    side = F.broadcast(right) if fits_broadcast(right, max_rows) else right
+    return left.join(side, on, how)
