@@ -300,8 +300,10 @@ WHERE level = 'ERROR' AND {t} > TIMESTAMP '2026-03-28 00:00:00'
 """)
 
 
-LATEST_ORDER = [F.desc("timestamp"), F.asc_nulls_last("user_id"), F.asc_nulls_last("event_type"),
-                F.asc_nulls_last("product_id"), F.asc_nulls_last("country")]
+def latest_order():
+    """Feed order: newest first, then user, type, product and country (nulls last)."""
+    return [F.desc("timestamp"), F.asc_nulls_last("user_id"), F.asc_nulls_last("event_type"),
+            F.asc_nulls_last("product_id"), F.asc_nulls_last("country")]
 
 
 def latest_events(events: DataFrame, n: int = 50, since=None) -> DataFrame:
@@ -311,7 +313,7 @@ def latest_events(events: DataFrame, n: int = 50, since=None) -> DataFrame:
     rows = rows.filter(F.col("timestamp").isNotNull())
     if since is not None:
         rows = rows.filter(F.col("timestamp") > instant_lit(since))
-    feed = top_n(rows, n, LATEST_ORDER, ["timestamp", "event_type", "user_id", "product_id",
+    feed = top_n(rows, n, latest_order(), ["timestamp", "event_type", "user_id", "product_id",
                                          "country"])
     return feed.withColumn("clock", clock_label("timestamp"))
 

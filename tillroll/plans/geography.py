@@ -20,13 +20,17 @@ DEFAULT_CITIES = ("Cairo", "Alexandria")
 DEFAULT_COMPARISON = (("Egypt", "EG"), ("Germany", "DE"), ("United States", "US"),
                       ("India", "IN"))
 
-COUNTRY = F.col("geo_location.country")
-CITY = F.col("geo_location.city")
+def _country():
+    return F.col("geo_location.country")
+
+
+def _city():
+    return F.col("geo_location.city")
 
 
 def events_by_country(events: DataFrame) -> DataFrame:
     """Events per country code, null (also a null geo_location) its own group."""
-    return count_by(events, COUNTRY, "country", "events", keep_null=True)
+    return count_by(events, _country(), "country", "events", keep_null=True)
 
 
 EVENTS_BY_COUNTRY_SQL = """
@@ -38,8 +42,8 @@ FROM landed_events GROUP BY 1
 def home_vs_international(events: DataFrame, home: str = "EG") -> DataFrame:
     """Events in the home country versus any other non-null country."""
     return events.agg(
-        F.count_if(COUNTRY == F.lit(home)).alias("home_events"),
-        F.count_if(COUNTRY.isNotNull() & (COUNTRY != F.lit(home))).alias("international_events"))
+        F.count_if(_country() == F.lit(home)).alias("home_events"),
+        F.count_if(_country().isNotNull() & (_country() != F.lit(home))).alias("international_events"))
 
 
 HOME_VS_INTERNATIONAL_SQL = """
@@ -54,7 +58,7 @@ def events_by_city(events: DataFrame, country: str | None = None,
                    exclude: str | None = None) -> DataFrame:
     """Events per (country, city), both non-null: all, one country or all but
     one; sorted by events descending, then country and city."""
-    rows = events.select(COUNTRY.alias("country"), CITY.alias("city")).filter(
+    rows = events.select(_country().alias("country"), _city().alias("city")).filter(
         F.col("country").isNotNull() & F.col("city").isNotNull())
     if country is not None:
         rows = rows.filter(F.col("country") == F.lit(country))
@@ -74,7 +78,7 @@ GROUP BY 1, 2 ORDER BY events DESC, country, city
 
 def city_counts(events: DataFrame, cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:
     """Events per requested city (any country), zero when absent."""
-    return labelled_counts(events, CITY, cities, "city", "events")
+    return labelled_counts(events, _city(), cities, "city", "events")
 
 
 CITY_COUNTS_SQL = """
@@ -88,7 +92,7 @@ GROUP BY c.city
 def compare_countries(events: DataFrame,
                       labels: Sequence[tuple[str, str]] = DEFAULT_COMPARISON) -> DataFrame:
     """One labelled event count per chosen country code, zero included."""
-    counts = events.agg(*[F.count_if(COUNTRY == F.lit(code)).alias(f"_c{i}")
+    counts = events.agg(*[F.count_if(_country() == F.lit(code)).alias(f"_c{i}")
                           for i, (_, code) in enumerate(labels)])
     rows = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(code).alias("code"),
                               F.col(f"_c{i}").alias("events"))
@@ -114,7 +118,7 @@ def geo_activity(events: DataFrame, lookup: DataFrame,
     dropped. With ``countries`` (codes or names), every requested lookup country
     gets a row, zero when it has no events.
     """
-    counts = events.groupBy(COUNTRY.alias("code")).agg(F.count(F.lit(1)).alias("events"))
+    counts = events.groupBy(_country().alias("code")).agg(F.count(F.lit(1)).alias("events"))
     places = lookup.select("code", "name", "latitude", "longitude")
     if countries is None:
         return counts.join(F.broadcast(places), "code", "inner").select(
