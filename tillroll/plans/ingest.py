@@ -15,6 +15,10 @@ from tillroll.operators import incremental, routing, staging
 from tillroll.session import prepare, work_dir
 from tillroll.sources import catalogs, events as event_sources, sinks, storage, tables
 
+# Landing instant that splits the archive into two loads in the incremental
+# runners: files and rows landed before it form the first run.
+DEFAULT_CUT = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+
 ROUTED_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                     T.StructField("rows", T.LongType())])
 
@@ -195,18 +199,16 @@ def run_route_landed_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_route_new_events(spark: SparkSession, root: str) -> DataFrame:
-    """Two runs split at a landing time, plus a replay of the second run that
-    finds nothing new; then the routed rows per table and file."""
+    """Two runs split at the default landing cut, plus a third run that finds
+    nothing new; then the routed rows per table and file."""
     prepare(spark)
     landed = tables.landed_events(spark, root)
-    cut = landed.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
     base = work_dir(spark, "route_new_events")
     out, state = f"{base}/routed", f"{base}/state"
-    if cut is not None:
-        # The first run sees the files whose first line landed before the cut.
-        early = (landed.groupBy("source_file").agg(F.min("landed_at").alias("first"))
-                 .filter(F.col("first") < F.lit(cut)).select("source_file"))
-        route_new_files(spark, landed.join(early, "source_file", "left_semi"), out, state)
+    # The first run sees the files whose first line landed before the cut.
+    early = (landed.groupBy("source_file").agg(F.min("landed_at").alias("first"))
+             .filter(F.col("first") < F.lit(DEFAULT_CUT)).select("source_file"))
+    route_new_files(spark, landed.join(early, "source_file", "left_semi"), out, state)
     route_new_files(spark, landed, out, state)
     route_new_files(spark, landed, out, state)
     return routed_file_counts(spark, out)
@@ -227,12 +229,11 @@ def run_load_wide_event_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
-    """Two insert-only runs split at the median landing time."""
+    """Two insert-only runs split at the default landing cut."""
     prepare(spark)
     landed = tables.landed_events(spark, root)
-    cut = landed.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
     table = work_dir(spark, "incremental_event_load") + "/stage_events"
-    loaded = incremental_event_load(spark, landed, cut, table)
+    loaded = incremental_event_load(spark, landed, DEFAULT_CUT, table)
     return loaded.select("event_sk", "user_id", "product_id", "timestamp", "event_type",
                          F.col("load_run").cast("int").alias("load_run"))
 
