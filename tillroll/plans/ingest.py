@@ -70,8 +70,8 @@ def route_new_files(spark: SparkSession, landed: DataFrame, out_root: str, state
     processed. A run takes the next run number, routes the rows of unseen files
     into ``out_root/<table>/run=<n>`` (a replay overwrites only its own
     partition), and commits by writing its ledger partition last. A run that
-    stopped before committing is simply redone under the same number.
-    Returns the run number used.
+    stopped before committing is simply redone under the same number. A run
+    that finds no new file writes nothing. Returns the last committed run.
     """
     ledger_path = f"{state_dir}/ledger"
     runs = [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, ledger_path)
@@ -84,9 +84,14 @@ def route_new_files(spark: SparkSession, landed: DataFrame, out_root: str, state
     new = new.withColumn("run", F.lit(run))
     cached = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        counted = {r["table_name"]: r["rows"] for r in route_counts(cached).collect()}
+        if sum(counted.values()) == 0 and cached.isEmpty():
+            return run - 1
         for etype, table in schemas.ROUTED_TABLES.items():
-            storage.write_run_partition(routing.route(cached, etype, extra=["source_file", "run"]),
-                                        f"{out_root}/{table}", "run", fmt)
+            if counted.get(table, 0) > 0:
+                storage.write_run_partition(
+                    routing.route(cached, etype, extra=["source_file", "run"]),
+                    f"{out_root}/{table}", "run", fmt)
         files = cached.select("source_file", "run").distinct()
         storage.write_run_partition(files, ledger_path, "run")
     finally:

@@ -101,10 +101,11 @@ def duplicate_key_report(events: DataFrame, run_at=DEFAULT_RUN_AT,
 
 def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root: str,
                  run_at=DEFAULT_RUN_AT, source: str = DEFAULT_SOURCE,
-                 only: set[str] | None = None) -> dict[str, DataFrame]:
-    """Build and write the models (all of them, or those in ``only`` and what
-    they depend on). Each model is written once and later models read it back,
-    which also cuts the lineage between steps."""
+                 only: set[str] | None = None, write_all: bool = True) -> dict[str, DataFrame]:
+    """Build the models (all of them, or those in ``only`` and what they depend
+    on). With ``write_all`` every model is written once and later models read
+    it back, which also cuts the lineage between steps; otherwise only the
+    models named in ``only`` are written and their inputs stay lazy."""
     needs = {
         "stage_events": set(), "stage_orders": set(), "stage_users": set(),
         "snapshot_product_history": set(),
@@ -137,9 +138,11 @@ def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root
         "fact_order": lambda: facts.fact_order(built["stage_orders"], built["dim_users"],
                                                built["dim_product"], source),
     }
+    targets = set(only or needs)
     for name in needs:
         if name in wanted:
-            built[name] = write_model(steps[name](), root, name)
+            model = steps[name]()
+            built[name] = write_model(model, root, name) if write_all or name in targets else model
     return built
 
 
@@ -157,7 +160,7 @@ def _models(spark: SparkSession, root: str, name: str, *only: str) -> dict[str,
     prepare(spark)
     return build_models(tables.landed_events(spark, root), tables.shop_users(spark, root),
                         tables.catalog_snapshots(spark, root), work_dir(spark, name),
-                        only=set(only))
+                        only=set(only), write_all=False)
 
 
 def run_stage_events(spark: SparkSession, root: str) -> DataFrame:
@@ -207,13 +210,32 @@ def run_fact_order(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root, "fact_order", "fact_order")["fact_order"]
 
 
+def _compose(spark: SparkSession, root: str, only: set[str]) -> dict[str, DataFrame]:
+    """Models composed lazily, for reports that only read them."""
+    events = tables.landed_events(spark, root)
+    out: dict[str, DataFrame] = {}
+    if "stage_events" in only:
+        out["stage_events"] = staging.stage_events(events, DEFAULT_RUN_AT)
+    if "stage_orders" in only:
+        out["stage_orders"] = staging.stage_orders(events, DEFAULT_RUN_AT)
+    if "dim_users" in only:
+        out["dim_users"] = dimensions.dim_users(
+            staging.stage_users(tables.shop_users(spark, root), DEFAULT_RUN_AT))
+    if "dim_product" in only:
+        out["dim_product"] = dimensions.dim_product(staging.stage_products(
+            history.build_history(tables.catalog_snapshots(spark, root)), DEFAULT_RUN_AT))
+    return out
+
+
 def run_unmatched_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
-    m = _models(spark, root, "unmatched", "stage_events", "dim_users", "dim_product")
+    prepare(spark)
+    m = _compose(spark, root, {"stage_events", "dim_users", "dim_product"})
     return facts.unmatched_dimension_keys(m["stage_events"], m["dim_users"], m["dim_product"])
 
 
 def _sales(spark: SparkSession, root: str, by: str) -> DataFrame:
-    m = _models(spark, root, f"sales_by_{by}", "stage_orders", "dim_users", "dim_product")
+    prepare(spark)
+    m = _compose(spark, root, {"stage_orders", "dim_users", "dim_product"})
     return sales_report(m["stage_orders"], by, m["dim_product"], m["dim_users"])
 
 
