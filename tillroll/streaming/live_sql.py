@@ -57,7 +57,7 @@ LIVE_TIMELINE_SQL = f"""
 WITH s AS (
   SELECT t, event_type,
          max(t) OVER (ORDER BY kafka_ts, kafka_partition, kafka_offset
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS seen
   FROM ({PARSED}))
 SELECT time_bucket(INTERVAL 1 MINUTE, t) AS window_start,
        time_bucket(INTERVAL 1 MINUTE, t) + INTERVAL 1 MINUTE AS window_end,
