@@ -45,6 +45,7 @@ CASES = {
                               warehouse_sql.SALES_BY_USER_COUNTRY_SQL),
     "export_sales_report": (warehouse.run_export_sales_report,
                             warehouse_sql.EXPORT_SALES_REPORT_SQL),
+    "refresh_warehouse": (warehouse.run_refresh_warehouse, warehouse_sql.REFRESH_WAREHOUSE_SQL),
 }
 
 # Numbering within a timestamp is interchangeable among exact repeats, so the

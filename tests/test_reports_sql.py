@@ -62,6 +62,11 @@ CASES = {
     "events_over_time": (timeline.run_events_over_time, timeline.EVENTS_OVER_TIME_SQL),
     "ingestion_rate": (timeline.run_ingestion_rate, timeline.INGESTION_RATE_SQL),
     "value_histograms": (timeline.run_value_histograms, timeline.VALUE_HISTOGRAMS_SQL),
+    "event_type_share": (events.run_event_type_share, events.EVENT_TYPE_SHARE_SQL),
+    "gender_share": (users.run_gender_share, users.GENDER_SHARE_SQL),
+    "category_share": (products.run_category_share, products.CATEGORY_SHARE_SQL),
+    "country_share": (geography.run_country_share, geography.COUNTRY_SHARE_SQL),
+    "rejected_event_rows": (events.run_rejected_event_rows, events.REJECTED_EVENT_ROWS_SQL),
 }
 
 ORDERED = {"events_by_city", "latest_events", "top_user_countries", "top_user_cities",

@@ -507,3 +507,46 @@ def run_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
 def run_hourly_error_alerts(spark: SparkSession, root: str) -> DataFrame:
     return hourly_error_alerts(_events(spark, root))
 
+
+
+def event_type_share(events: DataFrame) -> DataFrame:
+    """Each non-null event type's count and percentage of typed events (pie chart)."""
+    counts = count_by(events, "event_type", "event_type", "events")
+    return share_of_total(counts, "events")
+
+
+EVENT_TYPE_SHARE_SQL = """
+SELECT event_type, events, (events * 100.0 / sum(events) OVER ())::DOUBLE AS share
+FROM (SELECT event_type, count(*)::BIGINT AS events FROM landed_events
+      WHERE event_type IS NOT NULL GROUP BY event_type)
+"""
+
+
+def rejected_event_rows(events: DataFrame) -> DataFrame:
+    """Routed events that cannot be staged, counted per event type and reason
+    (missing user, product or order id, or an unparseable time)."""
+    from tillroll.operators.staging import null_event_keys
+    return null_event_keys(events).groupBy("event_type", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+REJECTED_EVENT_ROWS_SQL = _sql("""
+SELECT event_type, reason, count(*)::BIGINT AS rows FROM (
+  SELECT event_type,
+         CASE WHEN user_id IS NULL THEN 'missing user_id'
+              WHEN product_id IS NULL THEN 'missing product_id'
+              WHEN {t} IS NULL THEN 'unparseable timestamp'
+              WHEN event_type IN ('order_complete', 'order_failed') AND details.order_id IS NULL
+                THEN 'missing order_id' END AS reason
+  FROM landed_events
+  WHERE event_type IN ('search', 'error', 'order_complete', 'purchase', 'order_failed'))
+WHERE reason IS NOT NULL GROUP BY ALL
+""")
+
+
+def run_event_type_share(spark: SparkSession, root: str) -> DataFrame:
+    return event_type_share(_events(spark, root))
+
+
+def run_rejected_event_rows(spark: SparkSession, root: str) -> DataFrame:
+    return rejected_event_rows(_events(spark, root))

@@ -158,3 +158,20 @@ def run_compare_countries(spark: SparkSession, root: str) -> DataFrame:
 
 def run_geo_activity(spark: SparkSession, root: str) -> DataFrame:
     return geo_activity(tables.landed_events(spark, root), tables.country_lookup(spark, root))
+
+
+def country_share(events: DataFrame) -> DataFrame:
+    """Each non-null country code's events and percentage (pie chart)."""
+    from tillroll.plans.events import share_of_total
+    return share_of_total(count_by(events, _country(), "country", "events"), "events")
+
+
+COUNTRY_SHARE_SQL = """
+SELECT country, events, (events * 100.0 / sum(events) OVER ())::DOUBLE AS share
+FROM (SELECT geo_location.country AS country, count(*)::BIGINT AS events FROM landed_events
+      WHERE geo_location.country IS NOT NULL GROUP BY 1)
+"""
+
+
+def run_country_share(spark: SparkSession, root: str) -> DataFrame:
+    return country_share(tables.landed_events(spark, root))

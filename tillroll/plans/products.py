@@ -172,3 +172,21 @@ def run_top_brands(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_rated_products(spark: SparkSession, root: str) -> DataFrame:
     return top_rated_products(tables.product_catalog(spark, root))
+
+
+def category_share(products: DataFrame) -> DataFrame:
+    """Each non-null category's product count and percentage (pie chart)."""
+    from tillroll.plans.events import share_of_total
+    counts = count_by(products, "category", "category", "products")
+    return share_of_total(counts, "products")
+
+
+CATEGORY_SHARE_SQL = """
+SELECT category, products, (products * 100.0 / sum(products) OVER ())::DOUBLE AS share
+FROM (SELECT category, count(*)::BIGINT AS products FROM product_catalog
+      WHERE category IS NOT NULL GROUP BY category)
+"""
+
+
+def run_category_share(spark: SparkSession, root: str) -> DataFrame:
+    return category_share(tables.product_catalog(spark, root))

@@ -162,3 +162,20 @@ def run_top_user_countries(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_user_cities(spark: SparkSession, root: str) -> DataFrame:
     return top_user_cities(tables.shop_users(spark, root))
+
+
+def gender_share(users: DataFrame) -> DataFrame:
+    """Each recorded sex value's count and percentage of users with one (pie chart)."""
+    from tillroll.plans.events import share_of_total
+    return share_of_total(gender_distribution(users), "users")
+
+
+GENDER_SHARE_SQL = """
+SELECT gender, users, (users * 100.0 / sum(users) OVER ())::DOUBLE AS share
+FROM (SELECT sex AS gender, count(*)::BIGINT AS users FROM shop_users
+      WHERE sex IS NOT NULL GROUP BY sex)
+"""
+
+
+def run_gender_share(spark: SparkSession, root: str) -> DataFrame:
+    return gender_share(tables.shop_users(spark, root))

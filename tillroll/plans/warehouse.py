@@ -147,13 +147,28 @@ def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root
 
 
 def refresh_warehouse(spark: SparkSession, sources_dir: str, root: str,
-                      run_at=DEFAULT_RUN_AT, source: str = DEFAULT_SOURCE) -> dict[str, DataFrame]:
-    """The scheduled refresh: gate the incoming batch, then build every model."""
+                      run_at=DEFAULT_RUN_AT, source: str = DEFAULT_SOURCE,
+                      gate: str = "enforce") -> dict[str, DataFrame]:
+    """The scheduled refresh: check the incoming batch, then build every model.
+
+    With ``gate='enforce'`` a failed check stops the refresh before any write
+    (:class:`~tillroll.operators.quality.QualityCheckFailed`). With
+    ``gate='report'`` the check results are written to ``root/checks`` and the
+    models are built anyway; rows failing a check are never staged. The result
+    maps each model name (and ``checks``) to the written table.
+    """
     prepare(spark)
     events = tables.landed_events(spark, sources_dir)
-    quality.enforce(validate_order_batch(events, staging.stage_orders(events, run_at, source)))
-    return build_models(events, tables.shop_users(spark, sources_dir),
-                        tables.catalog_snapshots(spark, sources_dir), root, run_at, source)
+    checks = validate_order_batch(events, staging.stage_orders(events, run_at, source))
+    if gate == "enforce":
+        quality.enforce(checks)
+    elif gate != "report":
+        raise ValueError("gate must be 'enforce' or 'report'")
+    written = {"checks": write_model(checks, root, "checks")}
+    written.update(build_models(events, tables.shop_users(spark, sources_dir),
+                                tables.catalog_snapshots(spark, sources_dir), root, run_at,
+                                source))
+    return written
 
 
 def _models(spark: SparkSession, root: str, name: str, *only: str) -> dict[str, DataFrame]:
@@ -272,3 +287,17 @@ def run_duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     report = duplicate_key_report(tables.landed_events(spark, root))
     return write_model(report, work_dir(spark, "rejected_keys"), "rejected_keys")
+
+
+def run_refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled refresh with the gate in report mode: one row per check
+    (rows examined, passed) and one per model (rows written, passed true)."""
+    built = refresh_warehouse(spark, root, work_dir(spark, "warehouse"), gate="report")
+    parts = [built.pop("checks").select(F.col("check_name").alias("step"), "rows", "passed")]
+    parts += [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("step"), "rows", F.lit(True).alias("passed"))
+        for name, df in built.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -206,3 +206,17 @@ SELECT 'orders_not_empty', count(*)::BIGINT, CASE WHEN count(*) = 0 THEN 1 ELSE
        count(*) > 0
 FROM ({STAGED_ORDERS})
 """
+
+# Rows each model of the refresh holds, after the check results.
+REFRESH_MODELS = [
+    ("stage_events", STAGED_EVENTS), ("stage_orders", STAGED_ORDERS),
+    ("stage_users", STAGE_USERS_SQL), ("snapshot_product_history", SNAPSHOT_PRODUCT_HISTORY_SQL),
+    ("stage_products", STAGE_PRODUCTS_SQL), ("dim_users", DIM_USERS_SQL),
+    ("dim_product", DIM_PRODUCT_SQL), ("dim_date", DIM_DATE_SQL),
+    ("fact_event", FACT_EVENT_SQL), ("fact_order", FACT_ORDER_SQL),
+]
+
+REFRESH_WAREHOUSE_SQL = (
+    f"SELECT check_name AS step, rows, passed FROM ({VALIDATE_ORDER_BATCH_SQL})\n"
+    + "".join(f"UNION ALL SELECT '{name}', count(*)::BIGINT, TRUE FROM ({sql})\n"
+              for name, sql in REFRESH_MODELS))
