@@ -50,3 +50,13 @@ def assert_same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9)
     for i, (g, w) in enumerate(zip(got, want)):
         assert len(g) == len(w), f"row {i}: width {len(g)} != {len(w)}"
         assert all(same_value(a, b, rel) for a, b in zip(g, w)), f"row {i}: {g} != {w}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import plan_text
 from tests.rows import UTC, event, events_df
 from tillroll import schemas
 from tillroll.operators import quality
@@ -175,10 +176,15 @@ def test_incremental_load_replay_changes_nothing(spark, scratch):
              ingest.incremental_event_load(spark, df, cut, table).collect()}
     assert first == {("user_1", 1), ("user_2", 1), ("user_3", 2)}
     from tillroll.operators import staging
-    ingest.load_run(spark, staging.stage_events(df.filter(F.col("landed_at") >= F.lit(cut)),
-                                                warehouse.DEFAULT_RUN_AT), table, ["event_sk"], 2)
+    replay = staging.stage_events(df.filter(F.col("landed_at") >= F.lit(cut)),
+                                  warehouse.DEFAULT_RUN_AT).withColumn(
+        "event_date", F.to_date("timestamp"))
+    ingest.load_run(spark, replay, table, ["event_sk"], 2, date_col="event_date")
     again = {(r["user_id"], r["load_run"]) for r in spark.read.parquet(table).collect()}
     assert again == first
+    # Only the dates of the batch are read when looking for existing keys.
+    scan = spark.read.parquet(table).filter(F.col("event_date").isin([dt.date(2026, 3, 10)]))
+    assert "PartitionFilters: [isnotnull(event_date" in plan_text(scan)
 
 
 def test_route_new_files_moves_each_file_once(spark, scratch):

@@ -133,8 +133,9 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
     """Stage events insert-only in two runs split at landing time ``cut``.
 
     Run 1 loads the rows landed before ``cut``; run 2 those landed at or after
-    it, appending only event keys the table does not hold. Each run is a
-    partition ``load_run=<n>``, so replaying a run replaces only its own rows.
+    it, appending only event keys the table does not hold. The table is
+    partitioned by event date and run, so each run reads only the dates its
+    batch touches, and replaying a run replaces only its own rows.
     """
     from tillroll.plans.warehouse import DEFAULT_RUN_AT
     run_at = run_at or DEFAULT_RUN_AT
@@ -142,19 +143,33 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
     batches = [events.filter(F.col("landed_at") < cut_lit),
                events.filter(F.col("landed_at") >= cut_lit)]
     for run, batch in enumerate(batches, start=1):
-        load_run(spark, staging.stage_events(batch, run_at, source), table, ["event_sk"], run)
+        staged = staging.stage_events(batch, run_at, source).withColumn(
+            "event_date", F.to_date("timestamp"))
+        load_run(spark, staged, table, ["event_sk"], run, date_col="event_date")
     return spark.read.parquet(table)
 
 
 def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str],
-             run: int) -> None:
+             run: int, date_col: str | None = None) -> None:
     """Append the rows of ``incoming`` whose key is not in earlier runs of
-    ``table``, as partition ``load_run=<run>``. Existing rows never change."""
+    ``table``, as partition ``load_run=<run>``. Existing rows never change.
+
+    With ``date_col`` (a date the key determines, such as the event date), the
+    table is also partitioned by it and only the partitions of the dates in the
+    incoming batch are read to find existing keys. Those dates are few (a batch
+    spans days), so they are collected and pruned statically.
+    """
     earlier = None
     if storage.exists(spark, table):
         earlier = spark.read.parquet(table).filter(F.col("load_run") < run)
-    fresh = incremental.new_rows(incoming, earlier, key)
-    storage.write_run_partition(fresh.withColumn("load_run", F.lit(run)), table, "load_run")
+        if date_col is not None:
+            dates = [r[0] for r in incoming.select(date_col).distinct().collect()]
+            earlier = earlier.filter(F.col(date_col).isin(dates))
+    match = key if date_col is None else [date_col] + key
+    fresh = incremental.new_rows(incoming, earlier, match)
+    parts = ["load_run"] if date_col is None else [date_col, "load_run"]
+    (fresh.withColumn("load_run", F.lit(run)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 
 def upsert_user_profiles(users: DataFrame, writes: DataFrame) -> DataFrame:
