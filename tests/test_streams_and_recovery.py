@@ -233,3 +233,21 @@ def test_report_export_round_trip(spark, scratch, fmt):
     path = sinks.export_report(report, f"{scratch}/{fmt}", fmt=fmt)
     back = sinks.read_report(spark, path, warehouse.SALES_REPORT_COLUMNS, fmt=fmt)
     assert back.collect() == report.collect()
+
+
+def test_land_then_route_the_landing_folder(spark, scratch):
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+    message_file(spark, src, "m1", [msg("2026-03-01T10:00:00Z"), msg("2026-03-01T10:00:01Z",
+                                                                      "search"),
+                                    msg("2026-03-01T10:00:02Z", "Purchase"), None], 0)
+    q = live.land_events(live.parsed_stream(sources.read_message_files(spark, src)),
+                         f"{scratch}/landed", f"{scratch}/cp", available_now=True)
+    q.awaitTermination()
+    counts = {r["table_name"]: r["rows"] for r in
+              ingest.route_landed_events(spark, f"{scratch}/landed", f"{scratch}/routed").collect()}
+    assert counts["purchase_response"] == 1 and counts["search_response"] == 1
+    assert sum(counts.values()) == 2
+    routed = spark.read.parquet(f"{scratch}/routed/purchase_response")
+    assert routed.columns[:3] == ["timestamp", "level", "service"]
+    assert routed.count() == 1
