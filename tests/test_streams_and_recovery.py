@@ -251,3 +251,39 @@ def test_land_then_route_the_landing_folder(spark, scratch):
     routed = spark.read.parquet(f"{scratch}/routed/purchase_response")
     assert routed.columns[:3] == ["timestamp", "level", "service"]
     assert routed.count() == 1
+
+
+def test_new_landed_files_are_routed_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def land(name, records):
+        with open(f"{landing}/{name}.json", "w") as fh:
+            for r in records:
+                fh.write(json.dumps(r) + "\n")
+
+    land("a", [msg("2026-03-01T10:00:00Z"), msg("2026-03-01T10:00:01Z", "error", "ERROR")])
+    live.route_new_landed_files(spark, landing, f"{scratch}/routed", f"{scratch}/cp")
+    land("b", [msg("2026-03-01T10:00:02Z")])
+    live.route_new_landed_files(spark, landing, f"{scratch}/routed", f"{scratch}/cp")
+    live.route_new_landed_files(spark, landing, f"{scratch}/routed", f"{scratch}/cp")
+    assert spark.read.parquet(f"{scratch}/routed/purchase_response").count() == 2
+    assert spark.read.parquet(f"{scratch}/routed/error_response").count() == 1
+
+
+def test_order_filters_partition_the_staged_orders(spark):
+    from tillroll.operators import staging
+    ok = {"order_id": "o", "payment_method": "paypal", "amount": 10.0, "items": [("p", 1)]}
+    df = events_df(spark, [event(event_type="order_complete", details=ok),
+                           event(event_type="order_complete", details=ok),
+                           event(event_type="order_failed", details=ok),
+                           event(event_type="purchase", details=ok),
+                           event(event_type="purchase", details=ok)])
+    assert staging.completed_orders(df).count() == 1
+    assert staging.failed_orders(df).count() == 1
+    assert staging.purchase_orders(df).count() == 2
+    assert staging.stage_orders(df, warehouse.DEFAULT_RUN_AT).count() == 4
+    conformed = staging.conform(df.select("user_id", "session_duration"),
+                                {"session_duration": "int"}, warehouse.DEFAULT_RUN_AT)
+    assert dict(conformed.dtypes)["session_duration"] == "int"
+    assert conformed.columns[-3:] == ["source", "created_at", "updated_at"]

@@ -124,6 +124,30 @@ def order_rows(events: DataFrame, require_payment_method: bool = True) -> DataFr
                 "payment_method", "status"))
 
 
+def completed_orders(events: DataFrame, require_payment_method: bool = True) -> DataFrame:
+    """Completed orders that pass their tests, made distinct, status 'Completed'."""
+    return order_rows(events, require_payment_method).filter(
+        F.col("status") == "Completed").distinct()
+
+
+def failed_orders(events: DataFrame, require_payment_method: bool = True) -> DataFrame:
+    """Failed orders with quantity and amount 0, made distinct, status 'Failed'."""
+    return order_rows(events, require_payment_method).filter(
+        F.col("status") == "Failed").distinct()
+
+
+def purchase_orders(events: DataFrame) -> DataFrame:
+    """Valid purchases with order id 'mock_order_id', repeats kept, status 'Purchase'."""
+    return order_rows(events).filter(F.col("status") == "Purchase")
+
+
+def conform(df: DataFrame, types: dict[str, T.DataType | str], run_at: dt.datetime | str,
+            source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Cast the listed columns (others pass unchanged) and add the audit columns."""
+    cols = [F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns]
+    return df.select(*cols, *audit_columns(source, run_at))
+
+
 def stage_orders(events: DataFrame, run_at: dt.datetime | str,
                  source: str = DEFAULT_SOURCE, require_payment_method: bool = True) -> DataFrame:
     """The staged order table.

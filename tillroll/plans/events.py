@@ -328,18 +328,30 @@ ORDER BY rank LIMIT 50
 """)
 
 
-def drill_down_counts(events: DataFrame, start, end, countries: Sequence[str] | None = None,
-                      event_types: Sequence[str] | None = None) -> DataFrame:
-    """Events, distinct users and purchase revenue per type, for start <= t < end,
-    optionally restricted to countries and event types."""
+def drill_down(events: DataFrame, start=None, end=None, countries: Sequence[str] | None = None,
+               event_types: Sequence[str] | None = None) -> DataFrame:
+    """Narrow the input of any report to start <= t < end, a set of country codes
+    and a set of event types (each optional)."""
     t = event_time("timestamp")
-    cond = (t >= instant_lit(start)) & (t < instant_lit(end))
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (t >= instant_lit(start))
+    if end is not None:
+        cond = cond & (t < instant_lit(end))
     if countries is not None:
         cond = cond & F.col("geo_location.country").isin(*countries)
     if event_types is not None:
         cond = cond & F.col("event_type").isin(*event_types)
+    return events.filter(cond)
+
+
+def drill_down_counts(events: DataFrame, start, end, countries: Sequence[str] | None = None,
+                      event_types: Sequence[str] | None = None) -> DataFrame:
+    """Events, distinct users and purchase revenue per type, for start <= t < end,
+    optionally restricted to countries and event types."""
     purchase_amount = F.when(F.col("event_type") == "purchase", F.col("details.amount"))
-    return events.filter(cond).groupBy("event_type").agg(
+    rows = drill_down(events, start, end, countries, event_types)
+    return rows.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
         money_sum(purchase_amount).alias("revenue"))
 
