@@ -287,3 +287,58 @@ def test_order_filters_partition_the_staged_orders(spark):
                                 {"session_duration": "int"}, warehouse.DEFAULT_RUN_AT)
     assert dict(conformed.dtypes)["session_duration"] == "int"
     assert conformed.columns[-3:] == ["source", "created_at", "updated_at"]
+
+
+def test_two_incremental_refreshes_equal_one_full_load(spark, scratch):
+    from tests.conftest import data_dir
+    from tillroll.sources import tables
+    root = data_dir("odd")
+    ev = tables.landed_events(spark, root)
+    users, snaps = tables.shop_users(spark, root), tables.catalog_snapshots(spark, root)
+    cut = F.lit(dt.datetime(2026, 3, 15, tzinfo=UTC))
+    inc = f"{scratch}/inc"
+    assert warehouse.refresh_incremental(spark, ev.filter(F.col("landed_at") < cut), users,
+                                         snaps, inc, gate="report") == 1
+    assert warehouse.refresh_incremental(spark, ev.filter(F.col("landed_at") >= cut), users,
+                                         snaps, inc, gate="report") == 2
+    full = warehouse.build_models(ev, users, snaps, f"{scratch}/full")
+
+    def rows(df, cols):
+        return sorted(repr(tuple(r)) for r in df.select(*cols).collect())
+
+    for name, cols in [("stage_events", ["event_sk", "user_id", "product_id", "timestamp"]),
+                       ("dim_date", ["date_sk", "timestamp", "week"]),
+                       ("fact_event", ["event_sk", "user_sk", "product_sk", "date_sk"]),
+                       ("dim_users", ["user_sk", "user_id", "email"]),
+                       ("snapshot_product_history", ["product_id", "price", "valid_from",
+                                                     "valid_to"])]:
+        got = spark.read.parquet(storage.latest_version(spark, f"{inc}/{name}")) \
+            if name == "snapshot_product_history" else spark.read.parquet(f"{inc}/{name}")
+        assert rows(got, cols) == rows(full[name], cols), name
+    # The first product version is frozen at the first load, as insert-only loading does.
+    first = spark.read.parquet(f"{inc}/stage_products")
+    assert first.count() == full["stage_products"].count()
+    # A third refresh with nothing new adds nothing.
+    warehouse.refresh_incremental(spark, ev.filter(F.col("landed_at") >= cut), users, snaps, inc,
+                                  gate="report")
+    assert spark.read.parquet(f"{inc}/stage_events").filter("load_run = 3").count() == 0
+    assert spark.read.parquet(f"{inc}/fact_event").count() == full["fact_event"].count()
+
+
+def test_fact_loaded_before_its_product_keeps_a_null_key(spark, scratch):
+    t1 = dt.datetime(2026, 3, 1, 2, tzinfo=UTC)
+    t2 = dt.datetime(2026, 3, 6, 2, tzinfo=UTC)
+    snap = [(t1, "prod_00000001", "N", "Books", "S", "B", "D", 5.0, 1, 4.0),
+            (t2, "prod_00000001", "N", "Books", "S", "B", "D", 5.0, 1, 4.0),
+            (t2, "prod_00000002", "N", "Books", "S", "B", "D", 6.0, 1, 4.0)]
+    snaps = spark.createDataFrame(snap, schemas.CATALOG_SNAPSHOT)
+    users = spark.createDataFrame([("user_1",) + (None,) * 10], schemas.USER)
+    first = events_df(spark, [event(product_id="prod_00000002")])
+    second = events_df(spark, [event(product_id="prod_00000002", timestamp="2026-03-11T10:00:00Z")])
+    root = f"{scratch}/wh"
+    warehouse.refresh_incremental(spark, first, users, snaps.filter(F.col("snapshot_at") == t1),
+                                  root, gate="report")
+    warehouse.refresh_incremental(spark, second, users, snaps, root, gate="report")
+    keys = sorted((r["load_run"], r["product_sk"] is None) for r in
+                  spark.read.parquet(f"{root}/fact_event").collect())
+    assert keys == [(1, True), (2, False)]

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import incremental, routing, staging
+from tillroll.operators.joins import join_small
 from tillroll.session import prepare, work_dir
 from tillroll.sources import catalogs, events as event_sources, sinks, storage, tables
 
@@ -80,7 +81,7 @@ def route_new_files(spark: SparkSession, landed: DataFrame, out_root: str, state
     new = landed
     if runs:
         seen = spark.read.parquet(ledger_path).select("source_file").distinct()
-        new = landed.join(seen, "source_file", "left_anti")
+        new = join_small(landed, seen, "source_file", "left_anti")
     new = new.withColumn("run", F.lit(run))
     cached = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -150,7 +151,7 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
 
 
 def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str],
-             run: int, date_col: str | None = None) -> None:
+             run: int, date_col: str | None = None, one_per_key: bool = True) -> None:
     """Append the rows of ``incoming`` whose key is not in earlier runs of
     ``table``, as partition ``load_run=<run>``. Existing rows never change.
 
@@ -158,20 +159,38 @@ def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str
     table is also partitioned by it and only the partitions of the dates in the
     incoming batch are read to find existing keys. Those dates are few (a batch
     spans days), so they are collected and pruned statically.
+    ``one_per_key=False`` keeps repeats of a new key within the batch (staged
+    purchases), while keys of earlier runs are still skipped.
     """
     earlier = None
     if storage.exists(spark, table):
-        earlier = spark.read.parquet(table).filter(F.col("load_run") < run)
+        earlier = read_loaded(spark, table, incoming.schema).filter(F.col("load_run") < run)
         if date_col is not None:
             dates = [r[0] for r in incoming.select(date_col).distinct().collect()]
             earlier = earlier.filter(F.col(date_col).isin(dates))
     match = key if date_col is None else [date_col] + key
-    fresh = incremental.new_rows(incoming, earlier, match)
+    if one_per_key:
+        fresh = incremental.new_rows(incoming, earlier, match)
+    else:
+        present = F.lit(True)
+        for k in match:
+            present = present & F.col(k).isNotNull()
+        fresh = incoming.filter(present)
+        if earlier is not None:
+            fresh = fresh.join(earlier.select(*match).dropDuplicates(), match, "left_anti")
     parts = ["load_run"] if date_col is None else [date_col, "load_run"]
     (fresh.withColumn("load_run", F.lit(run)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 
+def read_loaded(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A run-partitioned table read with its known schema (plus ``load_run``),
+    so that a table whose runs wrote no rows still reads as empty."""
+    full = T.StructType([f for f in schema.fields if f.name != "load_run"]
+                        + [T.StructField("load_run", T.IntegerType())])
+    return spark.read.schema(full).parquet(table)
+
+
 def upsert_user_profiles(users: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply profile writes to the user catalog, last write wins per user.
 

@@ -148,9 +148,12 @@ def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root
 
 def refresh_warehouse(spark: SparkSession, sources_dir: str, root: str,
                       run_at=DEFAULT_RUN_AT, source: str = DEFAULT_SOURCE,
-                      gate: str = "enforce") -> dict[str, DataFrame]:
+                      gate: str = "enforce", full: bool = True) -> dict[str, DataFrame]:
     """The scheduled refresh: check the incoming batch, then build every model.
 
+    ``full=False`` loads the batch insert-only into the models under ``root``
+    (see :func:`refresh_incremental`) and returns the models read back.
+
     With ``gate='enforce'`` a failed check stops the refresh before any write
     (:class:`~tillroll.operators.quality.QualityCheckFailed`). With
     ``gate='report'`` the check results are written to ``root/checks`` and the
@@ -159,6 +162,11 @@ def refresh_warehouse(spark: SparkSession, sources_dir: str, root: str,
     """
     prepare(spark)
     events = tables.landed_events(spark, sources_dir)
+    if not full:
+        refresh_incremental(spark, events, tables.shop_users(spark, sources_dir),
+                            tables.catalog_snapshots(spark, sources_dir), root, run_at, source,
+                            gate)
+        return {name: spark.read.parquet(f"{root}/{name}") for name in INCREMENTAL_MODELS}
     checks = validate_order_batch(events, staging.stage_orders(events, run_at, source))
     if gate == "enforce":
         quality.enforce(checks)
@@ -171,6 +179,91 @@ def refresh_warehouse(spark: SparkSession, sources_dir: str, root: str,
     return written
 
 
+def apply_snapshot_runs(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
+    """Advance a product history by every snapshot run newer than it holds.
+
+    Snapshot runs are few (one per catalog capture), so their times are
+    collected and applied in order.
+    """
+    if current is None:
+        return history.build_history(snapshots)
+    last = current.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+    newer = snapshots if last is None else snapshots.filter(F.col("snapshot_at") > F.lit(last))
+    times = sorted(r[0] for r in newer.select("snapshot_at").distinct().collect())
+    hist = current
+    for t in times:
+        hist = history.apply_snapshot(hist, newer.filter(F.col("snapshot_at") == F.lit(t)))
+    return hist
+
+
+INCREMENTAL_MODELS = ["stage_events", "stage_orders", "stage_users", "stage_products",
+                      "dim_users", "dim_product", "dim_date", "fact_event", "fact_order"]
+
+
+def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame,
+                        snapshots: DataFrame, root: str, run_at=DEFAULT_RUN_AT,
+                        source: str = DEFAULT_SOURCE, gate: str = "enforce") -> int:
+    """Insert-only refresh of every model with one incoming batch.
+
+    The first run loads everything; later runs add only keys the model does not
+    hold and never update a row. Event-keyed models are partitioned by event
+    date, so a run reads only the dates its batch touches. Staged purchases keep
+    their repeats within a batch. The product history advances by the new
+    snapshot runs and is published as a new version. The run commits by writing
+    its marker last; a run that stopped earlier is redone under the same number,
+    replacing its own partitions. Returns the run number.
+    """
+    from tillroll.plans.ingest import load_run, read_loaded
+    prepare(spark)
+    runs = [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, f"{root}/_runs")
+            if d.startswith("run=")]
+    run = max(runs, default=0) + 1
+    checks = validate_order_batch(events, staging.stage_orders(events, run_at, source))
+    if gate == "enforce":
+        quality.enforce(checks)
+    storage.write_run_partition(checks.withColumn("load_run", F.lit(run)), f"{root}/checks",
+                                "load_run")
+
+    hist = write_model(apply_snapshot_runs(
+        storage.read_latest(spark, f"{root}/snapshot_product_history"), snapshots),
+        root, "snapshot_product_history")
+
+    def table(name: str, like: DataFrame) -> DataFrame:
+        return read_loaded(spark, f"{root}/{name}", like.schema).drop("load_run")
+
+    def day(df: DataFrame, name: str = "event_date") -> DataFrame:
+        return df.withColumn(name, F.to_date("timestamp"))
+
+    staged_events = day(staging.stage_events(events, run_at, source))
+    load_run(spark, staged_events, f"{root}/stage_events", ["event_sk"], run, "event_date")
+    staged_orders = day(staging.stage_orders(events, run_at, source), "order_date")
+    load_run(spark, staged_orders, f"{root}/stage_orders", ["order_sk"], run, "order_date",
+             one_per_key=False)
+    staged_users = staging.stage_users(users, run_at, source)
+    load_run(spark, staged_users, f"{root}/stage_users", ["user_id"], run)
+    staged_products = staging.stage_products(hist, run_at, source)
+    load_run(spark, staged_products, f"{root}/stage_products", ["product_id"], run)
+    load_run(spark, dimensions.dim_users(table("stage_users", staged_users)),
+             f"{root}/dim_users", ["user_id"], run)
+    load_run(spark, dimensions.dim_product(table("stage_products", staged_products)),
+             f"{root}/dim_product", ["product_id"], run)
+    dates = day(dimensions.dim_date(staged_events, source))
+    load_run(spark, dates, f"{root}/dim_date", ["date_sk"], run, "event_date")
+    users_dim = table("dim_users", dimensions.dim_users(staged_users))
+    products_dim = table("dim_product", staged_products)
+    load_run(spark, facts.fact_event(staged_events, users_dim, products_dim, source).join(
+        staged_events.select("event_sk", "event_date"), "event_sk"),
+        f"{root}/fact_event", ["event_sk"], run, "event_date")
+    orders_keyed = facts._with_keys(staged_orders, users_dim, products_dim, source)
+    load_run(spark, orders_keyed.select(
+        "order_sk", "user_sk", "product_sk", "date_sk", "quantity", "amount", "payment_method",
+        "status", "order_date"), f"{root}/fact_order", ["order_sk"], run, "order_date",
+        one_per_key=False)
+    spark.createDataFrame([(run,)], "run int").write.mode("overwrite").parquet(
+        f"{root}/_runs/run={run}")
+    return run
+
+
 def _models(spark: SparkSession, root: str, name: str, *only: str) -> dict[str, DataFrame]:
     prepare(spark)
     return build_models(tables.landed_events(spark, root), tables.shop_users(spark, root),
@@ -301,3 +394,28 @@ def run_refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Landing instant splitting the two incremental refreshes of the runner.
+INCREMENTAL_CUT = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+
+
+def run_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Two insert-only refreshes of every model, split at a landing time; rows
+    added per model and run."""
+    prepare(spark)
+    events = tables.landed_events(spark, root)
+    users, snaps = tables.shop_users(spark, root), tables.catalog_snapshots(spark, root)
+    base = work_dir(spark, "incremental_refresh")
+    cut = F.lit(INCREMENTAL_CUT)
+    refresh_incremental(spark, events.filter(F.col("landed_at") < cut), users, snaps, base,
+                        gate="report")
+    refresh_incremental(spark, events.filter(F.col("landed_at") >= cut), users, snaps, base,
+                        gate="report")
+    parts = [spark.read.parquet(f"{base}/{m}").groupBy(F.col("load_run").cast("int").alias(
+        "load_run")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(m).alias("model"), "load_run", "rows") for m in INCREMENTAL_MODELS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
