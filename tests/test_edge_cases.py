@@ -91,8 +91,9 @@ def test_simultaneous_purchases_are_numbered(spark):
     rows = [event(user_id="user_2", details=d), event(user_id="user_1", details=d)]
     rows += [event(user_id="user_3", details=d)] * 5
     df = staging.stage_orders(events_df(spark, rows), RUN_AT)
-    for chunk in (1 << 20, 2):
-        got = sorted((r["user_id"], r["rn"]) for r in staging.number_purchases(df, chunk).collect())
+    for chunk, hot in ((1 << 20, 1 << 20), (2, 1 << 20), (2, 1), (1 << 20, 0)):
+        got = sorted((r["user_id"], r["rn"]) for r in
+                     staging.number_purchases(df, chunk, hot).collect())
         assert got == [("user_1", 1), ("user_2", 2)] + [("user_3", n) for n in range(3, 8)]
     dates = dimensions.dim_date(staging.stage_events(events_df(spark, rows), RUN_AT))
     assert dates.count() == 1
@@ -239,3 +240,25 @@ def test_hot_key_reduces_to_one_row(spark):
     df = spark.createDataFrame(rows, "key string, v int, w string")
     one = incremental.one_per_key(df, ["key"], [F.col("v")])
     assert sorted(map(tuple, one.collect())) == [("j", 1, "y"), ("k", 2, "x")]
+
+
+def test_numbering_of_large_instants_matches_a_sort(spark):
+    import random
+    rnd = random.Random(3)
+    d = {"payment_method": "paypal", "items": items(1)}
+    rows = []
+    for i in range(400):
+        ts = rnd.choice(["2026-03-10T10:00:00Z", "2026-03-10T10:00:01Z", "2026-03-10T10:00:02Z"])
+        rows.append(event(timestamp=ts, user_id=f"user_{rnd.randint(1, 60)}",
+                          details=dict(d, amount=float(rnd.randint(1, 5)))))
+    orders = staging.stage_orders(events_df(spark, rows), RUN_AT).repartition(7)
+    want = {}
+    for r in orders.filter("status = 'Purchase'").collect():
+        want.setdefault(r["timestamp"], []).append(
+            tuple(r[c] for c in staging.PURCHASE_ORDER))
+    expected = sorted((t, combo, i + 1) for t, combos in want.items()
+                      for i, combo in enumerate(sorted(combos)))
+    for hot in (1 << 20, 10):
+        got = sorted((r["timestamp"], tuple(r[c] for c in staging.PURCHASE_ORDER), r["rn"])
+                     for r in staging.number_purchases(orders, 3, hot).collect())
+        assert got == expected

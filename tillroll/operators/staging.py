@@ -169,20 +169,59 @@ def stage_orders(events: DataFrame, run_at: dt.datetime | str,
 PURCHASE_ORDER = ["user_id", "product_id", "quantity", "amount", "payment_method"]
 
 
-def number_purchases(staged_orders: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+def _starts_by_window(counted: DataFrame) -> DataFrame:
+    """Rows before each distinct purchase within its instant, by a window per
+    instant (for instants with a bounded number of distinct purchases)."""
+    w = (Window.partitionBy("timestamp").orderBy(*PURCHASE_ORDER)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return counted.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
+
+
+def _starts_by_global_order(counted: DataFrame) -> DataFrame:
+    """The same offsets for very large instants, without one task per instant.
+
+    A global sort range-partitions the distinct purchases, so one instant
+    spreads over many tasks. Each row's position follows from its partition
+    (the high bits of ``monotonically_increasing_id``), the rows before it in
+    that partition, and the totals of earlier partitions (one row per
+    partition). The start within an instant is that position minus the
+    instant's first position, found by a partial aggregation.
+    """
+    order = ["timestamp", *PURCHASE_ORDER]
+    ranked = counted.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ranked = (ranked.withColumn("_pid", F.shiftright("_id", 33))
+              .withColumn("_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    within = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranked.withColumn("_before", F.coalesce(F.sum("n").over(within), F.lit(0)))
+    totals = local.groupBy("_pid").agg(F.sum("n").alias("_total"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    placed = local.join(F.broadcast(offsets), "_pid").withColumn(
+        "_pos", F.col("_off") + F.col("_before"))
+    first = placed.groupBy("timestamp").agg(F.min("_pos").alias("_first"))
+    return placed.join(first, "timestamp").select(
+        *order, "n", (F.col("_pos") - F.col("_first")).alias("start"))
+
+
+def number_purchases(staged_orders: DataFrame, chunk: int = 1 << 20,
+                     hot_rows: int = 1 << 20) -> DataFrame:
     """Number the purchases that share an instant: 1..n within each timestamp,
     ordered by user, product, quantity, amount and payment method.
 
     Exact repeats are counted first (a partial aggregation), so a large group
-    of copies never reaches one task as rows; the window then runs over the
-    distinct purchases of an instant, and each group of copies is expanded in
-    chunks of at most ``chunk`` rows spread over the cluster.
+    of copies never reaches one task as rows. Instants with at most
+    ``hot_rows`` distinct purchases are numbered by a window per instant;
+    larger ones (at most total/hot_rows of them, so their list is small enough
+    to broadcast) by a global ordering spread over all tasks. Each group of
+    copies is then expanded in chunks of at most ``chunk`` rows.
     """
     purchases = staged_orders.filter(F.col("status") == "Purchase")
     counted = purchases.groupBy("timestamp", *PURCHASE_ORDER).agg(F.count(F.lit(1)).alias("n"))
-    w = (Window.partitionBy("timestamp").orderBy(*[F.col(c).asc_nulls_first() for c in PURCHASE_ORDER])
-         .rowsBetween(Window.unboundedPreceding, -1))
-    starts = counted.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    hot = (counted.groupBy("timestamp").agg(F.count(F.lit(1)).alias("distinct_rows"))
+           .filter(F.col("distinct_rows") > hot_rows).select("timestamp"))
+    cold = counted.join(F.broadcast(hot), "timestamp", "left_anti")
+    big = counted.join(F.broadcast(hot), "timestamp", "left_semi")
+    starts = _starts_by_window(cold).unionByName(_starts_by_global_order(big))
     chunks = starts.withColumn(
         "c", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk).cast("bigint"))))
     spread = chunks.repartition("timestamp", *PURCHASE_ORDER, "c")
