@@ -244,6 +244,9 @@ def test_hot_key_reduces_to_one_row(spark):
 
 def test_numbering_of_large_instants_matches_a_sort(spark):
     import random
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
     rnd = random.Random(3)
     d = {"payment_method": "paypal", "items": items(1)}
     rows = []
@@ -262,3 +265,4 @@ def test_numbering_of_large_instants_matches_a_sort(spark):
         got = sorted((r["timestamp"], tuple(r[c] for c in staging.PURCHASE_ORDER), r["rn"])
                      for r in staging.number_purchases(orders, 3, hot).collect())
         assert got == expected
+    spark.conf.set(key, old)

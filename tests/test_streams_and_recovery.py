@@ -116,7 +116,18 @@ def test_late_event_leaves_timeline_but_stays_landed(spark, scratch):
     assert replay == {"10:30", "10:31", "10:25"}
 
 
-def test_timeline_replay_matches_a_sequential_reading(spark):
+@pytest.fixture(params=["coalesced", "spread"])
+def partitioning(spark, request):
+    """Run once as configured and once with small partitions kept apart, so the
+    block boundaries of ordered scans are crossed."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false" if request.param == "spread" else old)
+    yield request.param
+    spark.conf.set(key, old)
+
+
+def test_timeline_replay_matches_a_sequential_reading(spark, partitioning):
     import random
     rnd = random.Random(7)
     base = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
