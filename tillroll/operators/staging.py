@@ -198,8 +198,9 @@ def _starts_by_global_order(counted: DataFrame) -> DataFrame:
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     placed = local.join(F.broadcast(offsets), "_pid").withColumn(
         "_pos", F.col("_off") + F.col("_before"))
+    # One row per large instant: few by construction, so it is broadcast.
     first = placed.groupBy("timestamp").agg(F.min("_pos").alias("_first"))
-    return placed.join(first, "timestamp").select(
+    return placed.join(F.broadcast(first), "timestamp").select(
         *order, "n", (F.col("_pos") - F.col("_first")).alias("start"))
 
 
