@@ -165,6 +165,7 @@ WHERE details.query IS NOT NULL GROUP BY details.query
 
 
 def service_activity(events: DataFrame) -> DataFrame:
+    """Events per non-null emitting service."""
     return count_by(events, "service", "service", "events")
 
 
@@ -175,6 +176,7 @@ WHERE service IS NOT NULL GROUP BY service
 
 
 def error_code_breakdown(events: DataFrame) -> DataFrame:
+    """Events per non-null error code."""
     return count_by(events, "error_code", "error_code", "events")
 
 
@@ -185,6 +187,7 @@ WHERE error_code IS NOT NULL GROUP BY error_code
 
 
 def payment_method_usage(events: DataFrame) -> DataFrame:
+    """Events per non-null payment method, any event type."""
     return count_by(events, F.col("details.payment_method"), "payment_method", "events")
 
 
@@ -195,6 +198,7 @@ WHERE details.payment_method IS NOT NULL GROUP BY details.payment_method
 
 
 def shipping_method_usage(events: DataFrame) -> DataFrame:
+    """Events per non-null shipping method."""
     return count_by(events, F.col("details.shipping_method"), "shipping_method", "events")
 
 
