@@ -221,6 +221,12 @@ def test_route_archive_counts_and_empty_input(spark, scratch):
     empty = events_df(spark, []).select(*schemas.ENVELOPE_FIELDS)
     zeros = ingest.route_archive(empty, f"{scratch}/b").collect()
     assert len(zeros) == 5 and all(r["rows"] == 0 for r in zeros)
+    # A rerun under the same id replaces its rows; a new run appends.
+    ingest.route_archive(df, f"{scratch}/c", run_id="r1")
+    ingest.route_archive(df, f"{scratch}/c", run_id="r1")
+    assert spark.read.parquet(f"{scratch}/c/purchase_response").count() == 1
+    ingest.route_archive(df, f"{scratch}/c", run_id="r2")
+    assert spark.read.parquet(f"{scratch}/c/purchase_response").count() == 2
 
 
 def test_quality_gate_stops_the_load(spark):

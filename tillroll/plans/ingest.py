@@ -24,28 +24,40 @@ ROUTED_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                     T.StructField("rows", T.LongType())])
 
 
-def route_archive(events: DataFrame, out_root: str, fmt: str = "parquet") -> DataFrame:
+def route_archive(events: DataFrame, out_root: str, fmt: str = "parquet",
+                  run_id: str | None = None) -> DataFrame:
     """Split the archive into the five routed tables, append them under
     ``out_root/<table>``, and return rows written per table.
 
-    The input is persisted once (memory, spilling to disk), so the five
-    writes and the row counts scan the source a single time; lost blocks are
-    recomputed from the source. Empty input is a successful run that writes
-    nothing and reports five zeros.
+    Each call appends its rows as partition ``run=<run_id>`` of every table (a
+    new id by default). Rerunning with the same id after a failure replaces
+    that run's partitions instead of adding rows twice. The input is persisted
+    once (memory, spilling to disk), so the five writes and the row counts
+    scan the source a single time; lost blocks are recomputed from the source.
+    Empty input is a successful run that writes nothing and reports zeros.
     """
+    run_id = run_id or storage.new_version_id()
     cached = events.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = route_counts(cached)
         counted = {r["table_name"]: r["rows"] for r in counts.collect()}
         for etype, table in schemas.ROUTED_TABLES.items():
             if counted.get(table, 0) > 0:
-                routing.route(cached, etype).write.mode("append").format(fmt).save(
-                    f"{out_root}/{table}")
-        return counts
+                routed = routing.route(cached, etype).withColumn("run", F.lit(run_id))
+                storage.write_run_partition(routed, f"{out_root}/{table}", "run", fmt)
+        return spark_frame(counts, counted)
     finally:
         cached.unpersist()
 
 
+def spark_frame(counts: DataFrame, counted: dict[str, int]) -> DataFrame:
+    """The per-table counts as a small local DataFrame (they were collected
+    already), so returning them does not rescan the input."""
+    return counts.sparkSession.createDataFrame(
+        [(t, int(counted.get(t, 0))) for t in schemas.ROUTED_TABLES.values()],
+        ROUTED_COUNT_SCHEMA)
+
+
 def route_counts(events: DataFrame) -> DataFrame:
     """Rows each routed table receives (all five, zero included), in one scan."""
     et = F.col("event_type")
@@ -56,11 +68,12 @@ def route_counts(events: DataFrame) -> DataFrame:
 
 
 def route_landed_events(spark: SparkSession, landing_dir: str, out_root: str,
-                        fmt: str = "parquet") -> DataFrame:
+                        fmt: str = "parquet", run_id: str | None = None) -> DataFrame:
     """Batch job over a landed JSON-lines folder (read as a folder, with the
     fixed envelope schema)."""
     prepare(spark)
-    return route_archive(event_sources.read_raw_events(spark, landing_dir), out_root, fmt)
+    return route_archive(event_sources.read_raw_events(spark, landing_dir), out_root, fmt,
+                         run_id)
 
 
 def route_new_files(spark: SparkSession, landed: DataFrame, out_root: str, state_dir: str,
