@@ -23,7 +23,7 @@ def check_not_empty(df: DataFrame, name: str = "not_empty") -> DataFrame:
         "failing_rows", F.when(F.col("rows") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
 
 
-def with_verdict(checks: DataFrame) -> DataFrame:
+def with_passed(checks: DataFrame) -> DataFrame:
     return checks.withColumn("passed", F.col("failing_rows") == 0)
 
 

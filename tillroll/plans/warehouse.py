@@ -87,7 +87,7 @@ def validate_order_batch(events: DataFrame, staged_orders: DataFrame) -> DataFra
         F.struct(F.lit("raw_input_present").alias("check_name"),
                  F.col("input_rows").alias("rows"), F.lit(0).cast("bigint").alias("failing_rows")),
     ))).unionByName(staged)
-    return quality.with_verdict(checks)
+    return quality.with_passed(checks)
 
 
 def duplicate_key_report(events: DataFrame, run_at=DEFAULT_RUN_AT,
