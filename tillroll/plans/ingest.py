@@ -45,12 +45,12 @@ def route_archive(events: DataFrame, out_root: str, fmt: str = "parquet",
             if counted.get(table, 0) > 0:
                 routed = routing.route(cached, etype).withColumn("run", F.lit(run_id))
                 storage.write_run_partition(routed, f"{out_root}/{table}", "run", fmt)
-        return spark_frame(counts, counted)
+        return counts_frame(counts, counted)
     finally:
         cached.unpersist()
 
 
-def spark_frame(counts: DataFrame, counted: dict[str, int]) -> DataFrame:
+def counts_frame(counts: DataFrame, counted: dict[str, int]) -> DataFrame:
     """The per-table counts as a small local DataFrame (they were collected
     already), so returning them does not rescan the input."""
     return counts.sparkSession.createDataFrame(
@@ -122,6 +122,8 @@ def routed_file_counts(spark: SparkSession, out_root: str) -> DataFrame:
             parts.append(spark.read.parquet(path).groupBy("source_file").agg(
                 F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table_name"), "source_file", "rows"))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, source_file string, rows bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
