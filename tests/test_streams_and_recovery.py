@@ -359,3 +359,27 @@ def test_fact_loaded_before_its_product_keeps_a_null_key(spark, scratch):
     keys = sorted((r["load_run"], r["product_sk"] is None) for r in
                   spark.read.parquet(f"{root}/fact_event").collect())
     assert keys == [(1, True), (2, False)]
+
+
+def test_all_live_queries_over_one_source(spark, scratch):
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+    message_file(spark, src, "m1", [msg("2026-03-01T10:00:00Z"), msg("2026-03-01T10:01:00Z",
+                                                                      "error", "ERROR"), None], 0)
+    queries = live.start_live_queries(sources.read_message_files(spark, src), f"{scratch}/out",
+                                      f"{scratch}/cp", available_now=True)
+    for q in queries.values():
+        q.awaitTermination()
+    assert storage.read_latest(spark, f"{scratch}/out/counters").first()["total_events"] == 3
+    assert storage.read_latest(spark, f"{scratch}/out/active_users").first()["active_users"] == 1
+    assert sources.read_raw_events(spark, f"{scratch}/out/landed").count() == 3
+    assert spark.read.parquet(f"{scratch}/out/routed/error_response").count() == 1
+
+
+def test_command_line_report(spark, scratch, capsys):
+    from tests.conftest import data_dir
+    from tillroll.__main__ import main
+    out = f"{scratch}/report"
+    main(["report", "events.run_event_counters", "--tables", data_dir("sf0.001"), "--out", out])
+    back = spark.read.option("header", True).csv(out).first()
+    assert int(back["total_events"]) > 0
