@@ -4,6 +4,8 @@ geography, alerts and statistics."""
 import datetime as dt
 import decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.rows import UTC, event, events_df, items
@@ -266,3 +268,28 @@ def test_numbering_of_large_instants_matches_a_sort(spark):
                      for r in staging.number_purchases(orders, 3, hot).collect())
         assert got == expected
     spark.conf.set(key, old)
+
+
+def test_exact_quantiles_match_a_sort(spark):
+    import random
+    from tillroll.operators.ordering import exact_quantiles
+    rnd = random.Random(5)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        for size in (1, 2, 7, 500):
+            vals = [float(rnd.randint(1, 40)) for _ in range(size)]
+            df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "price double").repartition(5)
+            got = exact_quantiles(df, "price", [0.0, 0.25, 0.5, 0.75, 1.0])
+            s = sorted(vals)
+
+            def q(p):
+                h = (len(s) - 1) * p
+                lo, hi = int(h), min(int(h) + 1, len(s) - 1)
+                return s[lo] + (h - lo) * (s[hi] - s[lo])
+
+            assert got == pytest.approx([q(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])
+    finally:
+        spark.conf.set(key, old)
+    assert exact_quantiles(spark.createDataFrame([(None,)], "price double"), "price", [0.5]) == [None]

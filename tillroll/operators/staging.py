@@ -16,6 +16,7 @@ from tillroll.functions.items import first_quantity
 from tillroll.functions.keys import key_text, surrogate_key
 from tillroll.functions.money import MONEY, money
 from tillroll.functions.time import event_time, instant_lit
+from tillroll.operators.ordering import with_positions
 from tillroll.schemas import DEFAULT_SOURCE, EVENT_TYPES
 
 ORDER_TYPES = ("order_complete", "order_failed")
@@ -178,26 +179,12 @@ def _starts_by_window(counted: DataFrame) -> DataFrame:
 
 
 def _starts_by_global_order(counted: DataFrame) -> DataFrame:
-    """The same offsets for very large instants, without one task per instant.
-
-    A global sort range-partitions the distinct purchases, so one instant
-    spreads over many tasks. Each row's position follows from its partition
-    (the high bits of ``monotonically_increasing_id``), the rows before it in
-    that partition, and the totals of earlier partitions (one row per
-    partition). The start within an instant is that position minus the
-    instant's first position, found by a partial aggregation.
-    """
+    """The same offsets for very large instants, without one task per instant:
+    each distinct purchase gets its global position (weighted by its copies),
+    and the start within an instant is that position minus the instant's first
+    position, found by a partial aggregation."""
     order = ["timestamp", *PURCHASE_ORDER]
-    ranked = counted.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ranked = (ranked.withColumn("_pid", F.shiftright("_id", 33))
-              .withColumn("_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
-    within = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranked.withColumn("_before", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    totals = local.groupBy("_pid").agg(F.sum("n").alias("_total"))
-    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    placed = local.join(F.broadcast(offsets), "_pid").withColumn(
-        "_pos", F.col("_off") + F.col("_before"))
+    placed = with_positions(counted, order, weight="n", name="_pos")
     # One row per large instant: few by construction, so it is broadcast.
     first = placed.groupBy("timestamp").agg(F.min("_pos").alias("_first"))
     return placed.join(F.broadcast(first), "timestamp").select(

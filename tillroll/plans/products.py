@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, money_label
+from tillroll.operators.ordering import exact_quantiles
 from tillroll.plans.common import count_by, labelled_counts, top_n
 from tillroll.sources import tables
 
@@ -73,17 +74,19 @@ def price_distribution(products: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max
     of non-null prices.
 
-    The exact percentile keeps a count per distinct price (not the rows), built
-    per task and merged, so its memory follows the number of distinct prices.
+    The moments come from one aggregation; the quartiles from the global
+    positions of the distinct prices (see ``operators.ordering``), so no task
+    holds all prices.
     """
     price = F.col("price")
-    q = F.percentile(price, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    q25, q50, q75 = exact_quantiles(products, "price", [0.25, 0.5, 0.75])
     stats = products.filter(price.isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), F.avg(price).alias("mean"),
-        F.stddev_samp(price).alias("std"), F.min(price).alias("min"), q.alias("q"),
-        F.max(price).alias("max"))
-    return stats.select("n", "mean", "std", "min", F.col("q")[0].alias("p25"),
-                        F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+        F.stddev_samp(price).alias("std"), F.min(price).alias("min"), F.max(price).alias("max"))
+    return stats.select("n", "mean", "std", "min",
+                        F.lit(q25).cast("double").alias("p25"),
+                        F.lit(q50).cast("double").alias("p50"),
+                        F.lit(q75).cast("double").alias("p75"), "max")
 
 
 PRICE_DISTRIBUTION_SQL = """
