@@ -293,3 +293,31 @@ def test_exact_quantiles_match_a_sort(spark):
     finally:
         spark.conf.set(key, old)
     assert exact_quantiles(spark.createDataFrame([(None,)], "price double"), "price", [0.5]) == [None]
+
+
+def test_one_instant_with_many_purchases_is_numbered_exactly(spark):
+    # Made-up staged purchases: 200,000 rows at one instant, 5,000 distinct
+    # buyers with 40 identical copies each.
+    from tillroll.operators.ordering import ranked_blocks
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        orders = spark.range(200_000).select(
+            F.lit(dt.datetime(2026, 3, 10, 10, tzinfo=UTC)).cast("timestamp").alias("timestamp"),
+            F.format_string("user_%05d", F.col("id") % 5000).alias("user_id"),
+            F.lit("prod_1").alias("product_id"), F.lit(1).alias("quantity"),
+            F.lit(5).cast("decimal(18,2)").alias("amount"), F.lit("paypal").alias("payment_method"),
+            F.lit("Purchase").alias("status"))
+        numbered = staging.number_purchases(orders, chunk=7, hot_rows=1000)
+        per_user = numbered.groupBy("user_id").agg(
+            F.min("rn").alias("lo"), F.max("rn").alias("hi"), F.count(F.lit(1)).alias("n"))
+        rows = sorted(per_user.collect(), key=lambda r: r["user_id"])
+        assert len(rows) == 5000
+        for i, r in enumerate(rows):
+            assert (r["lo"], r["hi"], r["n"]) == (40 * i + 1, 40 * i + 40, 40)
+        counted = orders.groupBy("timestamp", *staging.PURCHASE_ORDER).count()
+        blocks = ranked_blocks(counted, ["timestamp", *staging.PURCHASE_ORDER])
+        assert blocks.select("_part").distinct().count() > 1
+    finally:
+        spark.conf.set(key, old)
