@@ -17,6 +17,12 @@ from tillroll.operators.joins import join_small
 from tillroll.schemas import DEFAULT_SOURCE
 
 
+FACT_EVENT_COLUMNS = ["event_sk", "user_sk", "product_sk", "date_sk", "event_type", "session_id",
+                      "device_type", "geo_country", "geo_city"]
+FACT_ORDER_COLUMNS = ["order_sk", "user_sk", "product_sk", "date_sk", "quantity", "amount",
+                      "payment_method", "status"]
+
+
 def _with_keys(staged: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
                source: str) -> DataFrame:
     users = dim_users.select("user_id", "user_sk").dropDuplicates(["user_id"])
@@ -29,15 +35,13 @@ def _with_keys(staged: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
 def fact_event(staged_events: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
                source: str = DEFAULT_SOURCE) -> DataFrame:
     keyed = _with_keys(staged_events, dim_users, dim_product, source)
-    return keyed.select("event_sk", "user_sk", "product_sk", "date_sk", "event_type",
-                        "session_id", "device_type", "geo_country", "geo_city")
+    return keyed.select(*FACT_EVENT_COLUMNS)
 
 
 def fact_order(staged_orders: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
                source: str = DEFAULT_SOURCE) -> DataFrame:
     keyed = _with_keys(staged_orders, dim_users, dim_product, source)
-    return keyed.select("order_sk", "user_sk", "product_sk", "date_sk", "quantity", "amount",
-                        "payment_method", "status")
+    return keyed.select(*FACT_ORDER_COLUMNS)
 
 
 def unmatched_dimension_keys(staged_events: DataFrame, dim_users: DataFrame,

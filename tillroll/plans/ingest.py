@@ -194,8 +194,14 @@ def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str
         if earlier is not None:
             fresh = fresh.join(earlier.select(*match).dropDuplicates(), match, "left_anti")
     parts = ["load_run"] if date_col is None else [date_col, "load_run"]
-    (fresh.withColumn("load_run", F.lit(run)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
+    out = fresh.withColumn("load_run", F.lit(run))
+    if date_col is not None:
+        # Rebalance by date before the partitioned write: adaptive execution
+        # merges small partitions and splits a hot date, so each date gets a
+        # few evenly sized files instead of one small file per task.
+        out = out.hint("rebalance", date_col)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(table))
 
 
 def read_loaded(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

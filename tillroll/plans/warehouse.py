@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -234,31 +235,37 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
     def day(df: DataFrame, name: str = "event_date") -> DataFrame:
         return df.withColumn(name, F.to_date("timestamp"))
 
-    staged_events = day(staging.stage_events(events, run_at, source))
-    load_run(spark, staged_events, f"{root}/stage_events", ["event_sk"], run, "event_date")
-    staged_orders = day(staging.stage_orders(events, run_at, source), "order_date")
-    load_run(spark, staged_orders, f"{root}/stage_orders", ["order_sk"], run, "order_date",
-             one_per_key=False)
-    staged_users = staging.stage_users(users, run_at, source)
-    load_run(spark, staged_users, f"{root}/stage_users", ["user_id"], run)
-    staged_products = staging.stage_products(hist, run_at, source)
-    load_run(spark, staged_products, f"{root}/stage_products", ["product_id"], run)
-    load_run(spark, dimensions.dim_users(table("stage_users", staged_users)),
-             f"{root}/dim_users", ["user_id"], run)
-    load_run(spark, dimensions.dim_product(table("stage_products", staged_products)),
-             f"{root}/dim_product", ["product_id"], run)
-    dates = day(dimensions.dim_date(staged_events, source))
-    load_run(spark, dates, f"{root}/dim_date", ["date_sk"], run, "event_date")
-    users_dim = table("dim_users", dimensions.dim_users(staged_users))
-    products_dim = table("dim_product", staged_products)
-    load_run(spark, facts.fact_event(staged_events, users_dim, products_dim, source).join(
-        staged_events.select("event_sk", "event_date"), "event_sk"),
-        f"{root}/fact_event", ["event_sk"], run, "event_date")
-    orders_keyed = facts._with_keys(staged_orders, users_dim, products_dim, source)
-    load_run(spark, orders_keyed.select(
-        "order_sk", "user_sk", "product_sk", "date_sk", "quantity", "amount", "payment_method",
-        "status", "order_date"), f"{root}/fact_order", ["order_sk"], run, "order_date",
-        one_per_key=False)
+    # The staged batch feeds several models; keep it instead of re-reading
+    # and re-parsing the raw events for each (lost blocks are recomputed).
+    staged_events = day(staging.stage_events(events, run_at, source)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    staged_orders = day(staging.stage_orders(events, run_at, source), "order_date").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        load_run(spark, staged_events, f"{root}/stage_events", ["event_sk"], run, "event_date")
+        load_run(spark, staged_orders, f"{root}/stage_orders", ["order_sk"], run, "order_date",
+                 one_per_key=False)
+        staged_users = staging.stage_users(users, run_at, source)
+        load_run(spark, staged_users, f"{root}/stage_users", ["user_id"], run)
+        staged_products = staging.stage_products(hist, run_at, source)
+        load_run(spark, staged_products, f"{root}/stage_products", ["product_id"], run)
+        load_run(spark, dimensions.dim_users(table("stage_users", staged_users)),
+                 f"{root}/dim_users", ["user_id"], run)
+        load_run(spark, dimensions.dim_product(table("stage_products", staged_products)),
+                 f"{root}/dim_product", ["product_id"], run)
+        dates = day(dimensions.dim_date(staged_events, source))
+        load_run(spark, dates, f"{root}/dim_date", ["date_sk"], run, "event_date")
+        users_dim = table("dim_users", dimensions.dim_users(staged_users))
+        products_dim = table("dim_product", staged_products)
+        events_keyed = facts._with_keys(staged_events, users_dim, products_dim, source)
+        load_run(spark, events_keyed.select(*facts.FACT_EVENT_COLUMNS, "event_date"),
+                 f"{root}/fact_event", ["event_sk"], run, "event_date")
+        orders_keyed = facts._with_keys(staged_orders, users_dim, products_dim, source)
+        load_run(spark, orders_keyed.select(*facts.FACT_ORDER_COLUMNS, "order_date"),
+                 f"{root}/fact_order", ["order_sk"], run, "order_date", one_per_key=False)
+    finally:
+        staged_events.unpersist()
+        staged_orders.unpersist()
     spark.createDataFrame([(run,)], "run int").write.mode("overwrite").parquet(
         f"{root}/_runs/run={run}")
     return run
