@@ -160,8 +160,11 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
                events.filter(F.col("landed_at") >= cut_lit)]
     for run, batch in enumerate(batches, start=1):
         staged = staging.stage_events(batch, run_at, source).withColumn(
-            "event_date", F.to_date("timestamp"))
-        load_run(spark, staged, table, ["event_sk"], run, date_col="event_date")
+            "event_date", F.to_date("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            load_run(spark, staged, table, ["event_sk"], run, date_col="event_date")
+        finally:
+            staged.unpersist()
     return spark.read.parquet(table)
 
 
