@@ -62,3 +62,21 @@ def test_model_matches_sql(spark, duck, name, folder):
     want = expected.fetchall()
     assert got.columns == [d[0] for d in expected.description]
     assert_same_rows(got.collect(), want)
+
+
+@pytest.mark.parametrize("by,sql_attr,join", [
+    ("payment_method", "o.payment_method", ""),
+    ("brand", "p.brand", "LEFT JOIN ({v}) p ON o.product_id = p.product_id"),
+    ("sex", "u.sex", "LEFT JOIN shop_users u ON o.user_id = u.user_id"),
+])
+def test_sales_report_by_other_attributes(spark, duck, by, sql_attr, join):
+    root = data_dir("odd")
+    m = warehouse._compose(spark, root, {"stage_orders", "dim_users", "dim_product"})
+    got = warehouse.sales_report(m["stage_orders"], by, m["dim_product"], m["dim_users"])
+    first = f"SELECT product_id, brand FROM ({warehouse_sql.SNAPSHOT_ROWS}) WHERE prev_at IS NULL"
+    sql = f"""
+        SELECT {sql_attr} AS {by}, o.status, count(*)::BIGINT, sum(o.quantity)::BIGINT,
+               sum(o.amount)::DECIMAL(18, 2)
+        FROM ({warehouse_sql.STAGED_ORDERS}) o {join.format(v=first)}
+        GROUP BY 1, 2"""
+    assert_same_rows(got.collect(), duck(root).execute(sql).fetchall())

@@ -37,30 +37,33 @@ def sales_report(orders: DataFrame, by: str, dim_product: DataFrame | None = Non
                  dim_users: DataFrame | None = None) -> DataFrame:
     """Orders, units and revenue per (attribute, status).
 
-    ``by`` is 'category' (from the product dimension), 'country' (from the
-    user dimension) or 'day' (UTC date of the order). Orders are aggregated per
-    natural key and status first, so only those partial sums meet the
-    dimension; a missing dimension row gives a null attribute.
+    ``by`` is 'day' (UTC date of the order), a column of the staged orders
+    (such as 'payment_method'), a product attribute from the product dimension
+    (such as 'category' or 'brand') or a user attribute from the user dimension
+    (such as 'country' or 'sex'). Orders are aggregated per natural key and
+    status first, so only those partial sums meet the dimension; a missing
+    dimension row gives a null attribute.
     """
     measures = [F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
                 F.sum("amount").alias("revenue")]
     final = [F.sum("orders").cast("bigint").alias("orders"),
              F.sum("units").cast("bigint").alias("units"),
              F.sum("revenue").cast(MONEY).alias("revenue")]
-    if by == "day":
-        return (orders.groupBy(F.to_date("timestamp").alias("day"), "status").agg(*measures)
-                .select("day", "status", F.col("orders").cast("bigint"),
+    if by == "day" or (by in orders.columns and by not in ("user_id", "product_id")):
+        attr = F.to_date("timestamp") if by == "day" else F.col(by)
+        return (orders.groupBy(attr.alias(by), "status").agg(*measures)
+                .select(by, "status", F.col("orders").cast("bigint"),
                         F.col("units").cast("bigint"), F.col("revenue").cast(MONEY)))
-    if by == "category":
-        key, dim, attr = "product_id", dim_product, "category"
-    elif by == "country":
-        key, dim, attr = "user_id", dim_users, "country"
+    if dim_product is not None and by in dim_product.columns:
+        key, dim = "product_id", dim_product
+    elif dim_users is not None and by in dim_users.columns:
+        key, dim = "user_id", dim_users
     else:
-        raise ValueError("by must be 'category', 'country' or 'day'")
+        raise ValueError(f"unknown sales attribute: {by}")
     partial = orders.groupBy(key, "status").agg(*measures)
-    attrs = dim.select(key, attr).dropDuplicates([key])
+    attrs = dim.select(key, by).dropDuplicates([key])
     joined = join_small(partial, attrs, key, "left")
-    return joined.groupBy(attr, "status").agg(*final)
+    return joined.groupBy(by, "status").agg(*final)
 
 
 SALES_REPORT_COLUMNS = T.StructType([
