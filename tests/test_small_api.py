@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import incremental, quality
-from tillroll.sources import catalogs, sinks
+from tillroll.sources import catalogs, tables
 
 
 def test_read_catalog_document_with_fixed_schema(spark):
@@ -36,7 +36,7 @@ def test_read_source_from_parquet_folder(spark):
     folder = tempfile.mkdtemp(prefix="tillroll-test-")
     spark.createDataFrame([("EG", "Egypt", 30.0, 31.2)], schemas.COUNTRY).write.parquet(
         f"{folder}/country_lookup.parquet")
-    assert sinks.read_source(spark, "country_lookup", folder).count() == 1
+    assert tables.read_source(spark, "country_lookup", folder).count() == 1
 
 
 def test_upsert_by_key_last_write_wins(spark):

@@ -42,9 +42,10 @@ def build_session(app_name: str = "tillroll", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job relies on to an existing session."""
+    """Apply the runtime setting every job relies on to an existing session:
+    calendar figures are defined in UTC. (Writes that replace only their own
+    partitions ask for dynamic overwrite themselves.)"""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 

@@ -79,19 +79,3 @@ def write_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str
          .option("url", url).option("dbtable", name)
          .option("numPartitions", str(num_partitions))
          .options(**properties).save())
-
-
-def read_source(spark: SparkSession, name: str, location: str,
-                jdbc_properties: dict[str, str] | None = None,
-                partition_column: str | None = None, lower: int = 0, upper: int = 0,
-                num_partitions: int = 8) -> DataFrame:
-    """Scan a declared source table: JDBC (optionally partitioned) or Parquet."""
-    if location.startswith("jdbc:"):
-        reader = (spark.read.format("jdbc").option("url", location).option("dbtable", name)
-                  .options(**(jdbc_properties or {})))
-        if partition_column:
-            reader = (reader.option("partitionColumn", partition_column)
-                      .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                      .option("numPartitions", str(num_partitions)))
-        return reader.load()
-    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
