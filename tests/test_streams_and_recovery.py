@@ -383,3 +383,21 @@ def test_command_line_report(spark, scratch, capsys):
     main(["report", "events.run_event_counters", "--tables", data_dir("sf0.001"), "--out", out])
     back = spark.read.option("header", True).csv(out).first()
     assert int(back["total_events"]) > 0
+
+
+def test_landing_folder_routes_by_file(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for name, recs in [("a", [msg("2026-03-01T10:00:00Z"), msg("2026-03-01T10:00:01Z", "search")]),
+                       ("b", [msg("2026-03-01T10:00:02Z")])]:
+        with open(f"{landing}/{name}.json", "w") as fh:
+            fh.writelines(json.dumps(r) + "\n" for r in recs)
+    archive = sources.read_landed_archive(spark, landing)
+    assert archive.filter(F.col("landed_at").isNull() | F.col("source_file").isNull()).count() == 0
+    out, state = f"{scratch}/routed", f"{scratch}/state"
+    assert ingest.route_new_files(spark, archive, out, state) == 1
+    assert ingest.route_new_files(spark, sources.read_landed_archive(spark, landing), out, state) == 1
+    counts = {(r["table_name"], r["source_file"].rsplit("/", 1)[-1]): r["rows"]
+              for r in ingest.routed_file_counts(spark, out).collect()}
+    assert counts == {("purchase_response", "a.json"): 1, ("search_response", "a.json"): 1,
+                      ("purchase_response", "b.json"): 1}

@@ -23,8 +23,11 @@ FACT_ORDER_COLUMNS = ["order_sk", "user_sk", "product_sk", "date_sk", "quantity"
                       "payment_method", "status"]
 
 
-def _with_keys(staged: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
-               source: str) -> DataFrame:
+def with_dimension_keys(staged: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
+                        source: str) -> DataFrame:
+    """Staged rows with ``user_sk`` and ``product_sk`` (left joins on the natural
+    keys, broadcasting a dimension only when it is small) and ``date_sk``
+    (computed from the instant)."""
     users = dim_users.select("user_id", "user_sk").dropDuplicates(["user_id"])
     products = dim_product.select("product_id", "product_sk").dropDuplicates(["product_id"])
     keyed = join_small(staged, users, "user_id", "left")
@@ -34,13 +37,13 @@ def _with_keys(staged: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
 
 def fact_event(staged_events: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
                source: str = DEFAULT_SOURCE) -> DataFrame:
-    keyed = _with_keys(staged_events, dim_users, dim_product, source)
+    keyed = with_dimension_keys(staged_events, dim_users, dim_product, source)
     return keyed.select(*FACT_EVENT_COLUMNS)
 
 
 def fact_order(staged_orders: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
                source: str = DEFAULT_SOURCE) -> DataFrame:
-    keyed = _with_keys(staged_orders, dim_users, dim_product, source)
+    keyed = with_dimension_keys(staged_orders, dim_users, dim_product, source)
     return keyed.select(*FACT_ORDER_COLUMNS)
 
 

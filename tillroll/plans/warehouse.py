@@ -260,10 +260,10 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
         load_run(spark, dates, f"{root}/dim_date", ["date_sk"], run, "event_date")
         users_dim = table("dim_users", dimensions.dim_users(staged_users))
         products_dim = table("dim_product", staged_products)
-        events_keyed = facts._with_keys(staged_events, users_dim, products_dim, source)
+        events_keyed = facts.with_dimension_keys(staged_events, users_dim, products_dim, source)
         load_run(spark, events_keyed.select(*facts.FACT_EVENT_COLUMNS, "event_date"),
                  f"{root}/fact_event", ["event_sk"], run, "event_date")
-        orders_keyed = facts._with_keys(staged_orders, users_dim, products_dim, source)
+        orders_keyed = facts.with_dimension_keys(staged_orders, users_dim, products_dim, source)
         load_run(spark, orders_keyed.select(*facts.FACT_ORDER_COLUMNS, "order_date"),
                  f"{root}/fact_order", ["order_sk"], run, "order_date", one_per_key=False)
     finally:
