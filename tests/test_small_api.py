@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import incremental, quality
-from tillroll.sources import catalogs, tables
+from tillroll.sources import catalogs, sinks, tables
 
 
 def test_read_catalog_document_with_fixed_schema(spark):
@@ -56,3 +56,13 @@ def test_null_and_empty_checks_and_bands(spark):
     bands = spark.createDataFrame([(10.0,), (75.0,), (90.0,)], "v double").select(
         quality.range_band(F.col("v"), 0, 100).alias("b"))
     assert [r["b"] for r in bands.collect()] == ["green", "yellow", "red"]
+
+
+def test_jdbc_ready_turns_nested_columns_into_json(spark):
+    from tests.rows import event, events_df
+    from tillroll.operators import routing
+    routed = routing.route_purchase(events_df(spark, [event(details={"items": [("p", 2), ("q", 5)]})]))
+    ready = sinks.jdbc_ready(routed)
+    assert dict(ready.dtypes)["quantity"] == "string"
+    assert ready.first()["quantity"] == "[2,5]"
+    assert dict(ready.dtypes)["amount"] == "double"

@@ -63,6 +63,14 @@ def publish_messages(messages: DataFrame, topic: str | None = None,
         raise ValueError("give either a topic and servers, or a folder")
 
 
+def jdbc_ready(df: DataFrame) -> DataFrame:
+    """Array, struct and map columns as JSON text, which any database accepts."""
+    return df.select(*[
+        F.to_json(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
+        for f in df.schema.fields])
+
+
 def write_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str],
                num_partitions: int = 8, mode: str = "append") -> None:
     """Append tables to a database; array columns are sent as JSON text.
@@ -70,12 +78,7 @@ def write_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str
     Write parallelism is a parameter (``numPartitions`` caps the connections).
     """
     for name, df in tables.items():
-        out = df.select(*[
-            F.to_json(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
-            for f in df.schema.fields
-        ])
-        (out.write.format("jdbc").mode(mode)
+        (jdbc_ready(df).write.format("jdbc").mode(mode)
          .option("url", url).option("dbtable", name)
          .option("numPartitions", str(num_partitions))
          .options(**properties).save())
