@@ -66,3 +66,16 @@ def test_jdbc_ready_turns_nested_columns_into_json(spark):
     assert dict(ready.dtypes)["quantity"] == "string"
     assert ready.first()["quantity"] == "[2,5]"
     assert dict(ready.dtypes)["amount"] == "double"
+
+
+def test_kafka_columns_match_the_message_layout(spark):
+    from tillroll.sources import events as event_sources
+    # Made-up rows shaped like the Kafka source's output.
+    raw = spark.createDataFrame(
+        [(None, bytearray(b'{"event_type":"search"}'), "LogEvents", 0, 7, None, 0)],
+        "key binary, value binary, topic string, partition int, offset long, "
+        "timestamp timestamp, timestampType int")
+    msgs = event_sources.topic_columns(raw)
+    assert msgs.schema == schemas.TOPIC_MESSAGE
+    parsed = event_sources.parse_topic_messages(msgs).first()
+    assert (parsed["kafka_offset"], parsed["event_type"], parsed["parse_ok"]) == (7, "search", True)
