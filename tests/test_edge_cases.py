@@ -175,6 +175,10 @@ def test_history_versions(spark):
         assert rows_of(h) == rows_of(built)
     first = {r["product_id"]: r for r in staging.stage_products(built, RUN_AT).collect()}
     assert first["a"]["price"] is None and len(first) == 4
+    current = {r["product_id"]: r for r in
+               staging.stage_products(built, RUN_AT, version="current").collect()}
+    assert current["a"]["price"] == decimal.Decimal("10.00") and current["c"]["stock"] == 4
+    assert len(current) == 4
 
 
 def test_geography_null_and_unknown_countries(spark):
@@ -321,3 +325,18 @@ def test_one_instant_with_many_purchases_is_numbered_exactly(spark):
         assert blocks.select("_part").distinct().count() > 1
     finally:
         spark.conf.set(key, old)
+
+
+@pytest.mark.parametrize("grain,trunc", [("minute", "minute"), ("day", "day"), (None, None)])
+def test_events_over_time_grains(spark, duck, grain, trunc):
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+    root = data_dir("odd")
+    got = timeline.events_over_time(__import__("tillroll.sources.tables", fromlist=["x"])
+                                    .landed_events(spark, root), grain=grain)
+    t = reports.T_SQL
+    bucket = t if trunc is None else f"date_trunc('{trunc}', {t})"
+    want = duck(root).execute(
+        f"SELECT {bucket}, count(*) FROM landed_events "
+        f"WHERE {t} > TIMESTAMP '2026-03-28 00:00:00' GROUP BY 1").fetchall()
+    assert_same_rows(got.collect(), want)

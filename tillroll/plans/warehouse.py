@@ -20,7 +20,7 @@ from tillroll.functions.money import MONEY
 from tillroll.operators import dimensions, facts, history, quality, staging
 from tillroll.operators.joins import join_small
 from tillroll.schemas import DEFAULT_SOURCE
-from tillroll.session import prepare, work_dir
+from tillroll.session import prepare, shared_dir, work_dir
 from tillroll.sources import sinks, storage, tables
 
 # Run time recorded in the audit columns when none is given.
@@ -197,6 +197,9 @@ def apply_snapshot_runs(current: DataFrame | None, snapshots: DataFrame) -> Data
     hist = current
     for t in times:
         hist = history.apply_snapshot(hist, newer.filter(F.col("snapshot_at") == F.lit(t)))
+        # Cut the lineage per run so many runs do not build one long plan.
+        shared_dir(hist.sparkSession)
+        hist = hist.checkpoint(eager=True)
     return hist
 
 
