@@ -79,3 +79,13 @@ def test_kafka_columns_match_the_message_layout(spark):
     assert msgs.schema == schemas.TOPIC_MESSAGE
     parsed = event_sources.parse_topic_messages(msgs).first()
     assert (parsed["kafka_offset"], parsed["event_type"], parsed["parse_ok"]) == (7, "search", True)
+
+
+def test_share_of_total_both_ways(spark):
+    from tillroll.plans.events import share_of_total
+    counts = spark.createDataFrame([("a", 1), ("b", 3)], "k string, events long")
+    for small in (True, False):
+        got = {r["k"]: r["share"] for r in share_of_total(counts, "events", small=small).collect()}
+        assert got == {"a": 25.0, "b": 75.0}
+    empty = spark.createDataFrame([], "k string, events long")
+    assert share_of_total(empty, "events", small=False).count() == 0

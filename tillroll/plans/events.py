@@ -118,14 +118,21 @@ WHERE device_type IS NOT NULL GROUP BY device_type
 """
 
 
-def share_of_total(counts: DataFrame, count_col: str, name: str = "share") -> DataFrame:
+def share_of_total(counts: DataFrame, count_col: str, name: str = "share",
+                   small: bool = True) -> DataFrame:
     """Each row's percentage of the column total.
 
-    Meant for small grouped results (one row per category); the total is an
-    unpartitioned window over those rows.
+    For small grouped results (one row per category, the pie charts) the total
+    is an unpartitioned window over those rows. With ``small=False`` the total
+    is one aggregate collected as a single number, so a large result is never
+    gathered into one task.
     """
-    total = F.sum(count_col).over(Window.partitionBy())
-    return counts.withColumn(name, F.col(count_col) * F.lit(100.0) / total)
+    if small:
+        total = F.sum(count_col).over(Window.partitionBy())
+        return counts.withColumn(name, F.col(count_col) * F.lit(100.0) / total)
+    value = counts.agg(F.sum(count_col)).first()[0]
+    share = (F.col(count_col) * F.lit(100.0) / F.lit(float(value))) if value else F.lit(None)
+    return counts.withColumn(name, share.cast("double"))
 
 
 def device_share(events: DataFrame) -> DataFrame:
