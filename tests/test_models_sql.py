@@ -46,6 +46,8 @@ CASES = {
     "export_sales_report": (warehouse.run_export_sales_report,
                             warehouse_sql.EXPORT_SALES_REPORT_SQL),
     "refresh_warehouse": (warehouse.run_refresh_warehouse, warehouse_sql.REFRESH_WAREHOUSE_SQL),
+    "sales_by_payment_method": (warehouse.run_sales_by_payment_method,
+                                warehouse_sql.SALES_BY_PAYMENT_METHOD_SQL),
 }
 
 # Numbering within a timestamp is interchangeable among exact repeats, so the

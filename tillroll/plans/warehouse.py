@@ -368,6 +368,13 @@ def run_sales_by_user_country(spark: SparkSession, root: str) -> DataFrame:
     return _sales(spark, root, "country")
 
 
+def run_sales_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units and revenue per payment method and order status."""
+    prepare(spark)
+    orders = staging.stage_orders(tables.landed_events(spark, root), DEFAULT_RUN_AT)
+    return sales_report(orders, "payment_method")
+
+
 def run_sales_by_day(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     orders = staging.stage_orders(tables.landed_events(spark, root), DEFAULT_RUN_AT)

@@ -173,6 +173,12 @@ SELECT CAST(timestamp AS DATE) AS day, status, count(*)::BIGINT AS orders,
 FROM ({STAGED_ORDERS}) GROUP BY 1, 2
 """
 
+SALES_BY_PAYMENT_METHOD_SQL = f"""
+SELECT payment_method, status, count(*)::BIGINT AS orders, sum(quantity)::BIGINT AS units,
+       sum(amount)::DECIMAL(18, 2) AS revenue
+FROM ({STAGED_ORDERS}) GROUP BY 1, 2
+"""
+
 EXPORT_SALES_REPORT_SQL = SALES_BY_CATEGORY_STATUS_SQL
 
 UNMATCHED_DIMENSION_KEYS_SQL = f"""
