@@ -401,3 +401,20 @@ def test_landing_folder_routes_by_file(spark, scratch):
               for r in ingest.routed_file_counts(spark, out).collect()}
     assert counts == {("purchase_response", "a.json"): 1, ("search_response", "a.json"): 1,
                       ("purchase_response", "b.json"): 1}
+
+
+def test_wide_log_updates_equal_a_full_rebuild(spark, scratch):
+    from tests.conftest import data_dir
+    from tillroll.operators import routing
+    from tillroll.sources import tables
+    ev = tables.landed_events(spark, data_dir("odd"))
+    cut = F.lit(dt.datetime(2026, 3, 15, tzinfo=UTC))
+    table = f"{scratch}/ecomm_log"
+    ingest.update_wide_event_log(spark, ev.filter(F.col("landed_at") < cut), table)
+    first = storage.latest_version(spark, table)
+    ingest.update_wide_event_log(spark, ev.filter(F.col("landed_at") >= cut), table)
+    assert storage.latest_version(spark, table) != first
+    merged = storage.read_latest(spark, table).select(*routing.WIDE_LOG_COLUMNS)
+    full = ingest.load_wide_event_log(ev)
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, full.collect()))
+    assert spark.read.parquet(first).count() <= merged.count()

@@ -144,6 +144,23 @@ def load_wide_event_log(events: DataFrame) -> DataFrame:
     return best.select(*routing.WIDE_LOG_COLUMNS)
 
 
+def update_wide_event_log(spark: SparkSession, incoming: DataFrame, table: str) -> str:
+    """Apply newly landed events to the wide log stored under ``table``.
+
+    The stored versions keep ``landed_at`` and ``source_file`` beside the 26
+    columns, so a later landing of a key replaces the earlier row exactly as in
+    a full rebuild. The merged log is published as a new complete version; the
+    version it was read from is left untouched. Returns the new version's path.
+    """
+    keep = routing.WIDE_LOG_COLUMNS + ["landed_at", "source_file"]
+    fresh = routing.flatten_events(incoming, extra=["landed_at", "source_file"]).select(*keep)
+    current = storage.read_latest(spark, table)
+    rows = fresh if current is None else current.select(*keep).unionByName(fresh)
+    key = ["timestamp", "user_id", "session_id"]
+    merged = incremental.one_per_key(rows, key, [F.col("landed_at"), F.col("source_file")])
+    return storage.publish_version(merged.select(*keep), table)
+
+
 def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: str,
                            run_at=None, source: str = schemas.DEFAULT_SOURCE) -> DataFrame:
     """Stage events insert-only in two runs split at landing time ``cut``.
@@ -285,10 +302,12 @@ def run_load_catalogs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_wide_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """Load the archive into a new wide log (published as its first complete
+    version, stored with the landing order for later updates)."""
     prepare(spark)
-    wide = load_wide_event_log(tables.landed_events(spark, root))
-    path = storage.publish_version(wide, work_dir(spark, "wide_event_log") + "/ecomm_log")
-    return spark.read.parquet(path)
+    path = update_wide_event_log(spark, tables.landed_events(spark, root),
+                                 work_dir(spark, "wide_event_log") + "/ecomm_log")
+    return spark.read.parquet(path).select(*routing.WIDE_LOG_COLUMNS)
 
 
 def run_incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
