@@ -418,3 +418,18 @@ def test_wide_log_updates_equal_a_full_rebuild(spark, scratch):
     full = ingest.load_wide_event_log(ev)
     assert sorted(map(repr, merged.collect())) == sorted(map(repr, full.collect()))
     assert spark.read.parquet(first).count() <= merged.count()
+
+
+def test_profile_batches_equal_one_upsert(spark, scratch):
+    from tests.conftest import data_dir
+    from tillroll.sources import tables
+    root = data_dir("odd")
+    users, writes = tables.shop_users(spark, root), tables.profile_writes(spark, root)
+    cut = F.lit(dt.datetime(2026, 3, 15, tzinfo=UTC))
+    table = f"{scratch}/shop_users"
+    ingest.update_user_catalog(spark, writes.filter(F.col("written_at") < cut), table, users)
+    ingest.update_user_catalog(spark, writes.filter(F.col("written_at") >= cut), table)
+    got = storage.read_latest(spark, table)
+    want = ingest.upsert_user_profiles(users, writes)
+    assert sorted(map(repr, got.select(*want.columns).collect())) == \
+        sorted(map(repr, want.collect()))

@@ -224,6 +224,30 @@ def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str
      .partitionBy(*parts).parquet(table))
 
 
+def update_user_catalog(spark: SparkSession, writes: DataFrame, table: str,
+                        users: DataFrame | None = None) -> str:
+    """Apply a batch of profile writes to the latest version of the user
+    catalog under ``table`` (or to ``users`` when there is none yet), and
+    publish the result as a new complete version. Returns its path.
+
+    A stored row counts as a write at its ``last_written_at`` with the same
+    tie-breaks, so applying batches one by one equals applying them at once.
+    """
+    current = storage.read_latest(spark, table)
+    if current is None:
+        if users is None:
+            raise ValueError("no catalog version yet: pass the initial users")
+        merged = upsert_user_profiles(users, writes)
+    else:
+        base = current.drop("last_written_at").select(*schemas.USER.fieldNames())
+        previous = current.filter(F.col("last_written_at").isNotNull()).select(
+            F.col("last_written_at").alias("written_at"),
+            *[c for c in schemas.PROFILE_WRITE.fieldNames() if c != "written_at"])
+        merged = upsert_user_profiles(base, previous.unionByName(
+            writes.select(*schemas.PROFILE_WRITE.fieldNames())))
+    return storage.publish_version(merged, table)
+
+
 def read_loaded(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """A run-partitioned table read with its known schema (plus ``load_run``),
     so that a table whose runs wrote no rows still reads as empty."""
