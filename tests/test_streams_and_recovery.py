@@ -433,3 +433,12 @@ def test_profile_batches_equal_one_upsert(spark, scratch):
     want = ingest.upsert_user_profiles(users, writes)
     assert sorted(map(repr, got.select(*want.columns).collect())) == \
         sorted(map(repr, want.collect()))
+
+
+def test_live_figures_on_an_empty_topic(spark, scratch):
+    empty = spark.createDataFrame([], schemas.TOPIC_MESSAGE)
+    empty.write.parquet(f"{scratch}/tables/topic_messages.parquet")
+    counters = live.run_live_counters(spark, f"{scratch}/tables").collect()
+    assert len(counters) == 1 and counters[0]["total_events"] == 0
+    assert counters[0]["purchase_rate"] is None
+    assert live.run_live_active_users_approx(spark, f"{scratch}/tables").count() == 0
