@@ -432,9 +432,15 @@ def run_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
                         gate="report")
     refresh_incremental(spark, events.filter(F.col("landed_at") >= cut), users, snaps, base,
                         gate="report")
-    parts = [spark.read.parquet(f"{base}/{m}").groupBy(F.col("load_run").cast("int").alias(
-        "load_run")).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(m).alias("model"), "load_run", "rows") for m in INCREMENTAL_MODELS]
+    parts = []
+    for m in INCREMENTAL_MODELS:
+        loaded = storage.read_parquet_or_none(spark, f"{base}/{m}")
+        if loaded is not None:
+            parts.append(loaded.groupBy(F.col("load_run").cast("int").alias("load_run")).agg(
+                F.count(F.lit(1)).alias("rows")).select(F.lit(m).alias("model"), "load_run",
+                                                        "rows"))
+    if not parts:
+        return spark.createDataFrame([], "model string, load_run int, rows bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

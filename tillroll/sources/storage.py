@@ -77,6 +77,18 @@ def write_run_partition(df: DataFrame, table: str, run_col: str,
      .partitionBy(run_col).format(fmt).save(table))
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet folder, or None when it is missing or holds no data file
+    yet (a partitioned write of no rows leaves only the commit marker)."""
+    from pyspark.errors import AnalysisException
+    if not exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def checkpoint_table(df: DataFrame, folder: str) -> DataFrame:
     """Cut lineage by writing ``df`` to a shared folder and reading it back."""
     df.write.mode("errorifexists").parquet(folder)
