@@ -89,3 +89,16 @@ def test_share_of_total_both_ways(spark):
         assert got == {"a": 25.0, "b": 75.0}
     empty = spark.createDataFrame([], "k string, events long")
     assert share_of_total(empty, "events", small=False).count() == 0
+
+
+def test_jobs_accept_empty_tables(spark):
+    import tempfile
+    from tillroll.plans import ingest, warehouse
+    from tillroll.sources.tables import TABLE_SCHEMAS
+    d = tempfile.mkdtemp(prefix="tillroll-test-")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{d}/{name}.parquet")
+    assert ingest.run_incremental_event_load(spark, d).count() == 0
+    assert warehouse.run_incremental_refresh(spark, d).count() == 0
+    assert {r["rows"] for r in ingest.run_route_landed_events(spark, d).collect()} == {0}
+    assert warehouse.run_sales_by_category_status(spark, d).count() == 0

@@ -182,7 +182,10 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
             load_run(spark, staged, table, ["event_sk"], run, date_col="event_date")
         finally:
             staged.unpersist()
-    return spark.read.parquet(table)
+    loaded = storage.read_parquet_or_none(spark, table)
+    if loaded is None:
+        return read_loaded(spark, table, staged.schema)
+    return loaded
 
 
 def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str],
