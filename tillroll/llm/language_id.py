@@ -33,7 +33,7 @@ LETTER_BYTES = byte_table(lambda b: 65 <= b <= 90 or 97 <= b <= 122 or b >= 128)
 def _distinct_words(texts: pa.Array):
     """Bytes with each word after a space, its distinct words' starts and ends,
     the index of each word's own, and the first word of each text (n + 1)."""
-    data, offsets = flat_bytes(texts, before=" ")
+    data, offsets = flat_bytes(texts, before=" ", lower=True)
     mapped, starts, ends = split_words(data, LETTER_BYTES)
     mapped = np.where(mapped == 0, np.uint8(32), mapped)
     starts = starts - 1

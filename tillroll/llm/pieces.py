@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from tillroll.llm.text import mix
-
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BLOOM_BITS = 16
 #: Words of one length that are segmented together hold about this many bytes.
@@ -210,7 +208,7 @@ def all_segmentations(pieces: Pieces, rows: np.ndarray, probabilities: np.ndarra
 
 def unique_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
     """One span for each distinct hash: (starts, ends, index of each span's own)."""
-    _, first, own = np.unique(mix(hashes), return_index=True, return_inverse=True)
+    _, first, own = np.unique(hashes, return_index=True, return_inverse=True)
     return starts[first], ends[first], own
 
 

@@ -68,10 +68,13 @@ def add_columns(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], lis
     return df.mapInArrow(run, T.StructType([*other, *fields]))
 
 
-def flat_bytes(column: pa.Array, before: str = "", after: str = " ") -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(column: pa.Array, before: str = "", after: str = " ", lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, each between ``before`` and
-    ``after``, and the n + 1 offsets of the texts. A null text is an empty one."""
+    ``after``, and the n + 1 offsets of the texts. A null text is an empty one.
+    ``lower`` lower-cases the letters of all alphabets."""
     texts = pc.fill_null(column.cast(pa.large_string()), "")
+    if lower:
+        texts = pc.utf8_lower(texts)
     if before or after:
         texts = pc.binary_join_element_wise(pa.scalar(before, pa.large_string()), texts,
                                             pa.scalar(after, pa.large_string()), pa.scalar("", pa.large_string()))
