@@ -34,7 +34,7 @@ HASHES = BANDS * ROWS
 BITS = 2
 #: Estimates this far below the threshold are still confirmed: six deviations.
 MARGIN = 0.2
-PIVOTS = 3
+PIVOTS = 2
 
 WORD_BYTES = byte_table(lambda b: b != 32 and not 9 <= b <= 13)
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
