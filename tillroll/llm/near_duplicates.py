@@ -8,20 +8,22 @@ estimates the similarity of candidates. The pairs that pass are confirmed on
 their full sets.
 
 Texts with equal sets are one class with one representative. A band's bucket is
-compared with one of its members (its pivot) instead of in all pairs, first with
-the smallest and then with others; at last those members that still lie in
+compared with one of its members (its pivot) instead of in all pairs, first the
+smallest and then another; at last those members that still lie in
 different components are compared with each other. So a group of any size costs
 a few comparisons per member, and no link between components is lost.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import components
+from tillroll.llm.components import components, joined
 from tillroll.llm.text import (byte_table, flat_bytes, mix, per_text, slices, span_hashes,
                                split_words)
 from tillroll.session import work_dir
@@ -32,9 +34,11 @@ from tillroll.sources.storage import checkpoint_table
 BANDS, ROWS = 32, 6
 HASHES = BANDS * ROWS
 BITS = 2
-#: Estimates this far below the threshold are still confirmed: six deviations.
-MARGIN = 0.2
-PIVOTS = 2
+#: Estimates this far below the threshold are still confirmed: nearly four
+#: standard deviations, which one pair in ten thousand of just that similarity exceeds.
+MARGIN = 0.13
+#: Comparisons after the first: with another pivot, then of what is still apart.
+TURNS = 2
 
 WORD_BYTES = byte_table(lambda b: b != 32 and not 9 <= b <= 13)
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,14 +113,16 @@ def _confirmer(width: int, percent: int):
     return confirm
 
 
-def _estimate(a: str, b: str) -> Column:
-    """The similarity of two packed signatures, without the matches by chance."""
+def _likely(a: Column, b: Column, percent: int) -> Column:
+    """Whether two signatures may belong to linked sets: the sizes allow it, and
+    so does the similarity by equal bits, less the matches by chance."""
     longs = HASHES // 64
-    differ = lambda i: F.reduce(F.array(*[F.col(a)[p * longs + i].bitwiseXOR(F.col(b)[p * longs + i])
-                                          for p in range(BITS)]), F.lit(0).cast("long"), lambda x, y: x.bitwiseOR(y))
-    unequal = sum((F.bit_count(differ(i)) for i in range(1, longs)), F.bit_count(differ(0)))
+    differ = lambda i: [a["planes"][p * longs + i].bitwiseXOR(b["planes"][p * longs + i]) for p in range(BITS)]
+    unequal = sum((F.bit_count(functools.reduce(Column.bitwiseOR, differ(i))) for i in range(longs)), F.lit(0))
     chance = 0.5 ** BITS
-    return (1 - unequal / F.lit(float(HASHES)) - chance) / (1 - chance)
+    similarity = (1 - unequal / F.lit(float(HASHES)) - chance) / (1 - chance)
+    sizes = 100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"])
+    return sizes & (similarity >= percent / 100 - MARGIN)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -145,23 +151,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least")).filter("n > 1")
     entries = checkpoint_table(entries.join(crowded, "band").select("band", "id", "least"), f"{folder}/entries")
     members = entries.select("id").distinct()
-    planes = checkpoint_table(heads.select("id", "planes").join(members, "id", "left_semi").dropDuplicates(["id"]),
+    planes = checkpoint_table(heads.select("id", F.struct("n_shingles", "planes").alias("signature")).join(members, "id", "left_semi").dropDuplicates(["id"]),
                               f"{folder}/planes")
     texts = checkpoint_table(source.join(members, "id", "left_semi").dropDuplicates(["id"]), f"{folder}/texts")
 
+    def likely(pairs: DataFrame) -> DataFrame:
+        x, y = (planes.select(F.col("id").alias(k), F.col("signature").alias(f"of_{k}")) for k in ("a", "b"))
+        return pairs.distinct().join(x, "a").join(y, "b").filter(_likely(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
+
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        likely = (pairs.distinct()
-                  .join(planes.select(F.col("id").alias("a"), F.col("planes").alias("x")), "a")
-                  .join(planes.select(F.col("id").alias("b"), F.col("planes").alias("y")), "b")
-                  .filter(_estimate("x", "y") >= percent / 100 - MARGIN).select("a", "b"))
-        likely = checkpoint_table(likely, f"{folder}/likely-{name}")
-        both = (likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        chosen = checkpoint_table(pairs, f"{folder}/likely-{name}")
+        both = (chosen.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return checkpoint_table(both.mapInArrow(_confirmer(width, percent), "a long, b long"), f"{folder}/links-{name}")
 
-    links = confirmed(entries.filter("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")), "0")
-    found = components(links)
-    for turn in range(1, PIVOTS + 1):
+    # At first each document meets one other, the smallest that any of its bands has.
+    first = entries.groupBy("id").agg(F.min("least").alias("b")).filter("id <> b").withColumnRenamed("id", "a")
+    found = checkpoint_table(components(confirmed(likely(first), "0")), f"{folder}/components-0")
+    for turn in range(1, TURNS + 1):
         placed = (entries.select("band", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
                   .withColumn("component", F.coalesce("component", "id")))
         open_bands = (placed.groupBy("band")
@@ -171,18 +178,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         placed = checkpoint_table(placed.join(open_bands, "band"), f"{folder}/open-{turn}")
         if placed.isEmpty():
             break
-        if turn < PIVOTS:
-            pairs = placed.filter("component <> pivot.component").select(
-                F.greatest("id", "pivot.id").alias("a"), F.least("id", "pivot.id").alias("b"))
+        if turn < TURNS:
+            pairs = likely(placed.filter("component <> pivot.component").select(
+                F.greatest("id", "pivot.id").alias("a"), F.least("id", "pivot.id").alias("b")))
         else:
             left = placed.select("band", "id", "component").join(planes, "id")
-            right = left.select("band", F.col("id").alias("b"), F.col("component").alias("other"), F.col("planes").alias("y"))
+            right = left.select("band", F.col("id").alias("b"), F.col("component").alias("other"), F.col("signature").alias("theirs"))
             pairs = left.join(right, (left.band == right.band) & (left.component > right.other)
-                              & (_estimate("planes", "y") >= percent / 100 - MARGIN)).select(F.col("id").alias("a"), "b")
+                              & _likely(F.col("signature"), F.col("theirs"), percent)).select(F.col("id").alias("a"), "b").distinct()
         more = confirmed(pairs, str(turn))
         if not more.isEmpty():
-            links = links.unionByName(more)
-            found = components(links)
+            found = checkpoint_table(joined(found, more), f"{folder}/components-{turn}")
     classes = classes.join(found.withColumnRenamed("node", "class"), "class", "left").select("high", "low", F.coalesce("component", "class").alias("component_id"))
     return (signed.select("id", "n_shingles", "high", "low").join(classes, ["high", "low"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
