@@ -32,6 +32,8 @@ IDENTIFIER = re.compile(rb"[A-Za-z0-9+/_=-]{6,}")
 #: Of so many strings, one is taken to be a secret; sets the ratio to exceed.
 RARITY = 1_000_000
 SAMPLE_TEXTS = 20_000
+#: How many observations the frequency of single characters counts for.
+BACKOFF = 5
 
 _SYMBOLS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 _CODES = np.zeros(256, np.int64)
@@ -84,7 +86,7 @@ def learn_strings(texts: DataFrame, sample: int = SAMPLE_TEXTS, text_column: str
 
     The samples are labelled by the known forms: what they hold is random, all
     other identifiers are ordinary. They come from about ``sample`` texts,
-    chosen by a hash of the text. Pairs not seen keep an even chance.
+    chosen by a hash of the text.
     """
     total = texts.count()
     share = int(min(1.0, sample / max(total, 1)) * 1_000_000)
@@ -94,9 +96,15 @@ def learn_strings(texts: DataFrame, sample: int = SAMPLE_TEXTS, text_column: str
     models = {}
     for name in ("random", "ordinary"):
         own = counts[counts["label"] == name]
-        table = np.full((SIZE, SIZE), 0.5)
-        table[own["a"], own["b"]] += own["n"]
-        models[name] = np.log(table[:, 1:] / table[:, 1:].sum(axis=1, keepdims=True))
+        table = np.zeros((SIZE, SIZE))
+        table[own["a"], own["b"]] = own["n"]
+        single = table.sum(axis=0)[1:] + 0.5
+        # Where a character is seldom seen, what follows it is judged by itself.
+        table = table[:, 1:] + BACKOFF * single / single.sum()
+        share = table / table.sum(axis=1, keepdims=True)
+        if name == "random":  # half of it any alphabet, as the samples may all be of one
+            share = (share + 1 / (SIZE - 1)) / 2
+        models[name] = np.log(share)
     return np.pad(models["random"] - models["ordinary"], ((0, 0), (1, 0)))
 
 

@@ -209,8 +209,8 @@ def learn_toxicity(labelled: DataFrame, corpus: DataFrame, texts: int = LABELLED
     # The chance of so great a share of toxic texts is at most exp(-total * divergence).
     p = F.least(F.col("toxic") / F.col("total"), F.lit(1 - 1e-9))
     surprise = F.col("total") * (p * F.log(p / base) + (1 - p) * F.log((1 - p) / (1 - base)))
-    # At this bar, chance alone is expected to pass one of the features.
-    bar = np.log(max(counts.count(), 1))
+    # At this bar, chance alone is hardly expected to pass any of the features.
+    bar = np.log(max(counts.count(), 1)) + 2
     strong = counts.filter((p > F.lit(max(0.6, base))) & (surprise > float(bar))).select("feature").toPandas()
     counts.unpersist()
     toxic = np.sort(strong["feature"].to_numpy(np.int64).view(np.uint64))
