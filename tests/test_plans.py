@@ -50,14 +50,12 @@ def test_fact_join_broadcasts_small_dimensions(spark):
 
 
 def test_fact_join_falls_back_to_shuffle_when_dimension_is_large(spark):
-    from tillroll.operators import joins
     root = data_dir("sf0.001")
-    m = warehouse._compose(spark, root, {"stage_events", "dim_users"})
+    m = warehouse._compose(spark, root, {"stage_events", "dim_users", "dim_product"})
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        keyed = joins.join_small(m["stage_events"], m["dim_users"].select("user_id", "user_sk"),
-                                 "user_id", "left", max_rows=10)
+        keyed = facts.with_dimension_keys(m["stage_events"], m["dim_users"], m["dim_product"], "test")
         physical = plan_text(keyed, "simple")
         assert "SortMergeJoin" in physical and "BroadcastHashJoin" not in physical
         assert keyed.count() == m["stage_events"].count()

@@ -326,6 +326,8 @@ def test_two_incremental_refreshes_equal_one_full_load(spark, scratch):
     for name, cols in [("stage_events", ["event_sk", "user_id", "product_id", "timestamp"]),
                        ("dim_date", ["date_sk", "timestamp", "week"]),
                        ("fact_event", ["event_sk", "user_sk", "product_sk", "date_sk"]),
+                       ("stage_orders", ["order_sk", "user_id", "amount", "quantity", "status"]),
+                       ("fact_order", ["order_sk", "user_sk", "product_sk", "amount", "status"]),
                        ("dim_users", ["user_sk", "user_id", "email"]),
                        ("snapshot_product_history", ["product_id", "price", "valid_from",
                                                      "valid_to"])]:

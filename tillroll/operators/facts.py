@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import date_key
-from tillroll.operators.joins import join_small
 from tillroll.schemas import DEFAULT_SOURCE
 
 
@@ -26,12 +25,12 @@ FACT_ORDER_COLUMNS = ["order_sk", "user_sk", "product_sk", "date_sk", "quantity"
 def with_dimension_keys(staged: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
                         source: str) -> DataFrame:
     """Staged rows with ``user_sk`` and ``product_sk`` (left joins on the natural
-    keys, broadcasting a dimension only when it is small) and ``date_sk``
+    keys; Spark picks the join by the dimensions' size) and ``date_sk``
     (computed from the instant)."""
     users = dim_users.select("user_id", "user_sk").dropDuplicates(["user_id"])
     products = dim_product.select("product_id", "product_sk").dropDuplicates(["product_id"])
-    keyed = join_small(staged, users, "user_id", "left")
-    keyed = join_small(keyed, products, "product_id", "left")
+    keyed = staged.join(users, "user_id", "left")
+    keyed = keyed.join(products, "product_id", "left")
     return keyed.withColumn("date_sk", date_key("timestamp", source))
 
 
@@ -57,7 +56,7 @@ def unmatched_dimension_keys(staged_events: DataFrame, dim_users: DataFrame,
     def missing(kind: str, key: str, dim: DataFrame) -> DataFrame:
         counts = staged_events.groupBy(key).agg(F.count(F.lit(1)).alias("events"))
         known = dim.select(key).dropDuplicates()
-        return (join_small(counts, known, key, "left_anti")
+        return (counts.join(known, key, "left_anti")
                 .select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "events"))
 
     return missing("user", "user_id", dim_users).unionByName(

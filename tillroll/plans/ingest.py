@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import incremental, routing, staging
-from tillroll.operators.joins import join_small
 from tillroll.session import prepare, work_dir
 from tillroll.sources import catalogs, events as event_sources, sinks, storage, tables
 
@@ -94,7 +93,7 @@ def route_new_files(spark: SparkSession, landed: DataFrame, out_root: str, state
     new = landed
     if runs:
         seen = spark.read.parquet(ledger_path).select("source_file").distinct()
-        new = join_small(landed, seen, "source_file", "left_anti")
+        new = landed.join(seen, "source_file", "left_anti")
     new = new.withColumn("run", F.lit(run))
     cached = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -189,7 +188,7 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
 
 
 def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str],
-             run: int, date_col: str | None = None, one_per_key: bool = True) -> None:
+             run: int, date_col: str | None = None) -> None:
     """Append the rows of ``incoming`` whose key is not in earlier runs of
     ``table``, as partition ``load_run=<run>``. Existing rows never change.
 
@@ -197,8 +196,6 @@ def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str
     table is also partitioned by it and only the partitions of the dates in the
     incoming batch are read to find existing keys. Those dates are few (a batch
     spans days), so they are collected and pruned statically.
-    ``one_per_key=False`` keeps repeats of a new key within the batch (staged
-    purchases), while keys of earlier runs are still skipped.
     """
     earlier = None
     if storage.exists(spark, table):
@@ -207,17 +204,14 @@ def load_run(spark: SparkSession, incoming: DataFrame, table: str, key: list[str
             dates = [r[0] for r in incoming.select(date_col).distinct().collect()]
             earlier = earlier.filter(F.col(date_col).isin(dates))
     match = key if date_col is None else [date_col] + key
-    if one_per_key:
-        fresh = incremental.new_rows(incoming, earlier, match)
-    else:
-        present = F.lit(True)
-        for k in match:
-            present = present & F.col(k).isNotNull()
-        fresh = incoming.filter(present)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select(*match).dropDuplicates(), match, "left_anti")
+    append_run(incremental.new_rows(incoming, earlier, match), table, run, date_col)
+
+
+def append_run(rows: DataFrame, table: str, run: int, date_col: str | None = None) -> None:
+    """Write ``rows`` as partition ``load_run=<run>`` of ``table``, within dates
+    if ``date_col`` is given; a replay replaces them."""
     parts = ["load_run"] if date_col is None else [date_col, "load_run"]
-    out = fresh.withColumn("load_run", F.lit(run))
+    out = rows.withColumn("load_run", F.lit(run))
     if date_col is not None:
         # Rebalance by date before the partitioned write: adaptive execution
         # merges small partitions and splits a hot date, so each date gets a

@@ -81,17 +81,13 @@ WHERE sex IS NOT NULL GROUP BY sex
 
 def users_in_country(users: DataFrame, country: str = "EG",
                      lookup: DataFrame | None = None) -> DataFrame:
-    """Users of one country with city and age; a country name is resolved to its
-    code through the lookup (the lookup is tiny and fixed, so it is broadcast)."""
+    """Users of one country with city and age; a name that the lookup has stands
+    for its code."""
     rows = users.select("country", "city", "user_id", "age")
     if lookup is None:
         return rows.filter(F.col("country") == F.lit(country))
-    codes = (lookup.filter((F.col("code") == F.lit(country)) | (F.col("name") == F.lit(country)))
-             .select(F.col("code").alias("country")))
-    direct = F.lit(country)
-    resolved = codes.unionByName(lookup.sparkSession.range(1).select(direct.alias("country"))
-                                 ).dropDuplicates()
-    return rows.join(F.broadcast(resolved), "country", "left_semi")
+    codes = [r["code"] for r in lookup.filter(F.col("name") == F.lit(country)).select("code").distinct().collect()]
+    return rows.filter(F.col("country").isin(codes or [country]))
 
 
 USERS_IN_COUNTRY_SQL = """

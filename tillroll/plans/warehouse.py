@@ -10,6 +10,7 @@ the shared work area, and return it read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from pyspark.sql import types as T
 
 from tillroll.functions.money import MONEY
 from tillroll.operators import dimensions, facts, history, quality, staging
-from tillroll.operators.joins import join_small
 from tillroll.schemas import DEFAULT_SOURCE
 from tillroll.session import prepare, shared_dir, work_dir
 from tillroll.sources import sinks, storage, tables
@@ -62,7 +62,7 @@ def sales_report(orders: DataFrame, by: str, dim_product: DataFrame | None = Non
         raise ValueError(f"unknown sales attribute: {by}")
     partial = orders.groupBy(key, "status").agg(*measures)
     attrs = dim.select(key, by).dropDuplicates([key])
-    joined = join_small(partial, attrs, key, "left")
+    joined = partial.join(attrs, key, "left")
     return joined.groupBy(by, "status").agg(*final)
 
 
@@ -162,7 +162,8 @@ def refresh_warehouse(spark: SparkSession, sources_dir: str, root: str,
     (:class:`~tillroll.operators.quality.QualityCheckFailed`). With
     ``gate='report'`` the check results are written to ``root/checks`` and the
     models are built anyway; rows failing a check are never staged. The result
-    maps each model name (and ``checks``) to the written table.
+    maps each model name (and ``checks``) to the written table. With no landed
+    events there is nothing to do: nothing is written and the result is empty.
     """
     prepare(spark)
     events = tables.landed_events(spark, sources_dir)
@@ -170,7 +171,10 @@ def refresh_warehouse(spark: SparkSession, sources_dir: str, root: str,
         refresh_incremental(spark, events, tables.shop_users(spark, sources_dir),
                             tables.catalog_snapshots(spark, sources_dir), root, run_at, source,
                             gate)
-        return {name: spark.read.parquet(f"{root}/{name}") for name in INCREMENTAL_MODELS}
+        loaded = {name: storage.read_parquet_or_none(spark, f"{root}/{name}") for name in INCREMENTAL_MODELS}
+        return {name: table for name, table in loaded.items() if table is not None}
+    if events.isEmpty():
+        return {}
     checks = validate_order_batch(events, staging.stage_orders(events, run_at, source))
     if gate == "enforce":
         quality.enforce(checks)
@@ -210,21 +214,31 @@ INCREMENTAL_MODELS = ["stage_events", "stage_orders", "stage_users", "stage_prod
 def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame,
                         snapshots: DataFrame, root: str, run_at=DEFAULT_RUN_AT,
                         source: str = DEFAULT_SOURCE, gate: str = "enforce") -> int:
-    """Insert-only refresh of every model with one incoming batch.
-
-    The first run loads everything; later runs add only keys the model does not
-    hold and never update a row. Event-keyed models are partitioned by event
-    date, so a run reads only the dates its batch touches. Staged purchases keep
-    their repeats within a batch. The product history advances by the new
+    """Insert-only refresh of every model with what has landed since the last run.
+
+    A ledger remembers the landed files of earlier runs; their rows are left
+    out, and a run without new rows writes nothing. The first run loads
+    everything; later runs add only keys the model does not hold and never
+    update a row. Event-keyed models are partitioned by event date, so a run
+    reads only the dates its batch touches. Every purchase is a sale of its own,
+    also one that equals an earlier one; completed and failed orders are added
+    if no earlier row is equal. So runs add up to one full load. The product history advances by the new
     snapshot runs and is published as a new version. The run commits by writing
     its marker last; a run that stopped earlier is redone under the same number,
-    replacing its own partitions. Returns the run number.
+    replacing its own partitions. Returns the number of the last run.
     """
-    from tillroll.plans.ingest import load_run, read_loaded
+    from tillroll.plans.ingest import append_run, load_run, read_loaded
     prepare(spark)
     runs = [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, f"{root}/_runs")
             if d.startswith("run=")]
     run = max(runs, default=0) + 1
+    if runs:
+        seen = spark.read.parquet(f"{root}/_files").filter(F.col("load_run").isin(runs)).select(
+            F.col("source_file").alias("_file"), F.col("landed_at").alias("_landed")).distinct()
+        events = events.join(seen, F.col("source_file").eqNullSafe(F.col("_file"))
+                             & F.col("landed_at").eqNullSafe(F.col("_landed")), "left_anti")
+    if events.isEmpty():
+        return run - 1
     checks = validate_order_batch(events, staging.stage_orders(events, run_at, source))
     if gate == "enforce":
         quality.enforce(checks)
@@ -249,8 +263,8 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
         StorageLevel.MEMORY_AND_DISK)
     try:
         load_run(spark, staged_events, f"{root}/stage_events", ["event_sk"], run, "event_date")
-        load_run(spark, staged_orders, f"{root}/stage_orders", ["order_sk"], run, "order_date",
-                 one_per_key=False)
+        append_run(_unseen_orders(spark, staged_orders, f"{root}/stage_orders", run),
+                   f"{root}/stage_orders", run, "order_date")
         staged_users = staging.stage_users(users, run_at, source)
         load_run(spark, staged_users, f"{root}/stage_users", ["user_id"], run)
         staged_products = staging.stage_products(hist, run_at, source)
@@ -266,17 +280,33 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
         events_keyed = facts.with_dimension_keys(staged_events, users_dim, products_dim, source)
         load_run(spark, events_keyed.select(*facts.FACT_EVENT_COLUMNS, "event_date"),
                  f"{root}/fact_event", ["event_sk"], run, "event_date")
-        orders_keyed = facts.with_dimension_keys(staged_orders, users_dim, products_dim, source)
-        load_run(spark, orders_keyed.select(*facts.FACT_ORDER_COLUMNS, "order_date"),
-                 f"{root}/fact_order", ["order_sk"], run, "order_date", one_per_key=False)
+        added = read_loaded(spark, f"{root}/stage_orders", staged_orders.schema).filter(F.col("load_run") == run)
+        orders_keyed = facts.with_dimension_keys(added, users_dim, products_dim, source)
+        append_run(orders_keyed.select(*facts.FACT_ORDER_COLUMNS, "order_date"), f"{root}/fact_order", run, "order_date")
     finally:
         staged_events.unpersist()
         staged_orders.unpersist()
+    files = events.select("source_file", "landed_at").distinct().withColumn("load_run", F.lit(run))
+    storage.write_run_partition(files, f"{root}/_files", "load_run")
     spark.createDataFrame([(run,)], "run int").write.mode("overwrite").parquet(
         f"{root}/_runs/run={run}")
     return run
 
 
+def _unseen_orders(spark: SparkSession, staged: DataFrame, table: str, run: int) -> DataFrame:
+    """Purchases, all of them, and the other orders that no earlier run has added."""
+    others = staged.filter(F.col("status") != "Purchase")
+    if storage.exists(spark, table):
+        from tillroll.plans.ingest import read_loaded
+        dates = [r[0] for r in others.select("order_date").distinct().collect()]
+        same = ["order_date", "order_sk", *staging.ORDER_COLUMNS, "status"]
+        earlier = (read_loaded(spark, table, staged.schema).filter((F.col("load_run") < run) & F.col("order_date").isin(dates))
+                   .select(*[F.col(c).alias(f"_{c}") for c in same]))
+        equal = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same])
+        others = others.join(earlier, equal, "left_anti")
+    return others.unionByName(staged.filter(F.col("status") == "Purchase"))
+
+
 def _models(spark: SparkSession, root: str, name: str, *only: str) -> dict[str, DataFrame]:
     prepare(spark)
     return build_models(tables.landed_events(spark, root), tables.shop_users(spark, root),

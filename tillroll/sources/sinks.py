@@ -9,6 +9,12 @@ from pyspark.sql import types as T
 from tillroll import schemas
 
 
+#: Keeps text as it is: outer spaces, empty strings beside nulls, line breaks.
+#: Only a text of just ``\\N`` reads back as null.
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def export_report(df: DataFrame, path: str, fmt: str = "csv",
                   mode: str = "errorifexists", single_file: bool = False) -> str:
     """Write a result for outside tools: CSV with a header, JSON lines or Parquet.
@@ -18,7 +24,7 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv",
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         writer.json(path)
     elif fmt == "parquet":
@@ -33,7 +39,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType,
     """Read an exported report back with its schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_OPTIONS, multiLine=True).csv(path)
     return reader.format(fmt).load(path)
 
 
