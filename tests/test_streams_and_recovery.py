@@ -353,7 +353,8 @@ def test_fact_loaded_before_its_product_keeps_a_null_key(spark, scratch):
     snaps = spark.createDataFrame(snap, schemas.CATALOG_SNAPSHOT)
     users = spark.createDataFrame([("user_1",) + (None,) * 10], schemas.USER)
     first = events_df(spark, [event(product_id="prod_00000002")])
-    second = events_df(spark, [event(product_id="prod_00000002", timestamp="2026-03-11T10:00:00Z")])
+    second = events_df(spark, [event(product_id="prod_00000002", timestamp="2026-03-11T10:00:00Z",
+                                     source_file="landing/part-1.json")])
     root = f"{scratch}/wh"
     warehouse.refresh_incremental(spark, first, users, snaps.filter(F.col("snapshot_at") == t1),
                                   root, gate="report")
