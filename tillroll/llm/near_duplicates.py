@@ -7,11 +7,13 @@ integers, and the share of equal ones, corrected for chance agreement,
 estimates the similarity of candidates. The pairs that pass are confirmed on
 their full sets.
 
-Texts with equal sets are one class with one representative. A band's bucket is
-compared with one of its members (its pivot) instead of in all pairs, first the
-smallest and then another; at last those members that still lie in
-different components are compared with each other. So a group of any size costs
-a few comparisons per member, and no link between components is lost.
+Texts with equal sets are one class with one representative. The documents of a
+band are compared with one pivot: a document that shares bands with most others
+and so lies in the middle of its group. Two documents that are
+linked with each other, but not both with the pivot, must differ from the pivot
+in the same shingles (see ``_differences``). Only documents that share such a
+difference are compared after that, so a group of any size costs a few
+comparisons per member, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components, joined
@@ -37,8 +39,8 @@ BITS = 2
 #: Estimates this far below the threshold are still confirmed: nearly four
 #: standard deviations, which one pair in ten thousand of just that similarity exceeds.
 MARGIN = 0.13
-#: Comparisons after the first: with another pivot, then of what is still apart.
-TURNS = 2
+#: A pivot serves documents whose similarity is up to so many percent below the threshold.
+AROUND = 30
 
 WORD_BYTES = byte_table(lambda b: b != 32 and not 9 <= b <= 13)
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,6 +115,35 @@ def _confirmer(width: int, percent: int):
     return confirm
 
 
+def _differences(width: int, percent: int):
+    """Rows (pivot, id, component, apart, spare, item): the shingles that only one
+    of a document and its pivot has.
+
+    With t = ``percent`` / 100, let x lack R of the pivot's n shingles and have A
+    others, and let s be the number of differences that x and y share. Counting
+    intersection and union shows that x and y are linked if and only if
+    (1 + t) s >= (R + t A of x) + (R + t A of y) - (1 - t) n. A document y apart
+    from the pivot has R + t A > (1 - t) n, so a link of it with any x needs
+    s > (R + t A of x) / (1 + t). Thus x can leave out so many of its differences,
+    which is ``spare``, and one that y shares is still among the rest.
+    """
+    names = ["pivot", "id", "component", "apart"]
+
+    def differ(batches):
+        for batch in slices(batches, "text_a"):
+            own, pivots = (shingle_sets(batch.column(c), width) for c in ("text_a", "text_b"))
+            missing, added = np.setdiff1d(pivots, own, assume_unique=True), np.setdiff1d(own, pivots, assume_unique=True)
+            count = lambda keys: np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=batch.num_rows)
+            n_missing, n_added = count(missing), count(added)
+            spare = (100 * n_missing + percent * n_added) // (100 + percent)
+            items = np.concatenate([missing, added])
+            owner = (items >> np.uint64(48)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in names),
+                                              pa.array(spare[owner]), pa.array((items & _LOW).astype(np.int64))],
+                                             [*names, "spare", "item"])
+    return differ
+
+
 def _likely(a: Column, b: Column, percent: int) -> Column:
     """Whether two signatures may belong to linked sets: the sizes allow it, and
     so does the similarity by equal bits, less the matches by chance."""
@@ -148,47 +179,58 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                .agg(F.min("id").alias("class")), f"{folder}/classes")
     heads = signed.join(classes.filter("class is not null"), ["high", "low"]).filter("id = class")
     entries = heads.select("id", F.explode("bands").alias("band"))
-    crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least")).filter("n > 1")
-    entries = checkpoint_table(entries.join(crowded, "band").select("band", "id", "least"), f"{folder}/entries")
-    members = entries.select("id").distinct()
+    crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    entries = checkpoint_table(entries.join(crowded, "band").select("band", "id", "n"), f"{folder}/entries")
+    members = entries.groupBy("id").agg(F.sum("n").alias("near"))
     planes = checkpoint_table(heads.select("id", F.struct("n_shingles", "planes").alias("signature")).join(members, "id", "left_semi").dropDuplicates(["id"]),
                               f"{folder}/planes")
     texts = checkpoint_table(source.join(members, "id", "left_semi").dropDuplicates(["id"]), f"{folder}/texts")
 
-    def likely(pairs: DataFrame) -> DataFrame:
+    def likely(pairs: DataFrame, at_least: int) -> DataFrame:
         x, y = (planes.select(F.col("id").alias(k), F.col("signature").alias(f"of_{k}")) for k in ("a", "b"))
-        return pairs.distinct().join(x, "a").join(y, "b").filter(_likely(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
-
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        chosen = checkpoint_table(pairs, f"{folder}/likely-{name}")
-        both = (chosen.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-        return checkpoint_table(both.mapInArrow(_confirmer(width, percent), "a long, b long"), f"{folder}/links-{name}")
-
-    # At first each document meets one other, the smallest that any of its bands has.
-    first = entries.groupBy("id").agg(F.min("least").alias("b")).filter("id <> b").withColumnRenamed("id", "a")
-    found = checkpoint_table(components(confirmed(likely(first), "0")), f"{folder}/components-0")
-    for turn in range(1, TURNS + 1):
-        placed = (entries.select("band", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        open_bands = (placed.groupBy("band")
-                      .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                           F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")).alias("pivot"))
-                      .filter("low < high").select("band", "pivot"))
-        placed = checkpoint_table(placed.join(open_bands, "band"), f"{folder}/open-{turn}")
-        if placed.isEmpty():
-            break
-        if turn < TURNS:
-            pairs = likely(placed.filter("component <> pivot.component").select(
-                F.greatest("id", "pivot.id").alias("a"), F.least("id", "pivot.id").alias("b")))
-        else:
-            left = placed.select("band", "id", "component").join(planes, "id")
-            right = left.select("band", F.col("id").alias("b"), F.col("component").alias("other"), F.col("signature").alias("theirs"))
-            pairs = left.join(right, (left.band == right.band) & (left.component > right.other)
-                              & _likely(F.col("signature"), F.col("theirs"), percent)).select(F.col("id").alias("a"), "b").distinct()
-        more = confirmed(pairs, str(turn))
-        if not more.isEmpty():
-            found = checkpoint_table(joined(found, more), f"{folder}/components-{turn}")
+        return pairs.join(x, "a").join(y, "b").filter(_likely(F.col("of_a"), F.col("of_b"), at_least)).drop("of_a", "of_b")
+
+    # The middle of a band, and then the middle of the group around that.
+    middles = entries.join(members, "id").groupBy("band").agg(F.max(F.struct("near", "id")).alias("pivot"))
+    reached = entries.join(middles, "band").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"), "pivot").distinct()
+    reached = likely(reached, percent - AROUND).groupBy(F.col("a").alias("id")).agg(F.max("pivot").alias("pivot"))
+    pivots = checkpoint_table(entries.join(reached, "id").groupBy("band").agg(F.max("pivot").alias("pivot")), f"{folder}/pivots")
+    met = checkpoint_table(entries.join(pivots, "band").filter("id <> pivot.id").select("id", "pivot").distinct(), f"{folder}/met")
+
+    def with_texts(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return (pairs.join(texts.select(F.col("id").alias(a), F.col("text").alias("text_a")), a)
+                .join(texts.select(F.col("id").alias(b), F.col("text").alias("text_b")), b))
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        chosen = checkpoint_table(likely(pairs, percent), f"{folder}/likely-{name}")
+        return checkpoint_table(with_texts(chosen, "a", "b").mapInArrow(_confirmer(width, percent), "a long, b long"),
+                                f"{folder}/links-{name}")
+
+    def placed(found: DataFrame) -> DataFrame:
+        """Documents and pivots with the component of the document, and whether the pivot's is another."""
+        of_id, of_pivot = (found.select(F.col("node").alias(k), F.col("component").alias(f"of_{k}")) for k in ("id", "pivot"))
+        own = F.coalesce("of_id", "id")
+        return (met.select("id", F.col("pivot.id").alias("pivot")).join(of_id, "id", "left").join(of_pivot, "pivot", "left")
+                .select("pivot", "id", own.alias("component"), (own != F.coalesce("of_pivot", "pivot")).alias("apart")))
+
+    # At first each document meets one pivot, then those of its other bands that are still apart.
+    first = met.groupBy("id").agg(F.max("pivot").alias("pivot")).select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
+    found = checkpoint_table(components(linked(first, "first")), f"{folder}/components-first")
+    others = placed(found).filter("apart").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+    found = checkpoint_table(joined(found, linked(others, "pivots")), f"{folder}/components-pivots")
+    around = placed(found)
+    unsettled = around.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("any")).filter("n > 1 and any")
+    around = checkpoint_table(around.join(unsettled.select("pivot"), "pivot"), f"{folder}/around")
+    items = checkpoint_table(with_texts(around, "id", "pivot").mapInArrow(
+        _differences(width, percent), "pivot long, id long, component long, apart boolean, spare long, item long"), f"{folder}/differences")
+    # What most others share is left out, so that rare differences bring documents together.
+    common = items.filter("apart").groupBy("pivot", "item").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("pivot", "id").orderBy(F.desc("n"), "item"))
+    x = (items.join(common, ["pivot", "item"]).withColumn("rank", rank).filter("rank > spare")
+         .select("pivot", "item", F.col("id").alias("x"), F.col("component").alias("of_x")))
+    y = items.filter("apart").select("pivot", "item", F.col("id").alias("y"), F.col("component").alias("of_y"))
+    sharing = x.join(y, ["pivot", "item"]).filter("of_x <> of_y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    found = checkpoint_table(joined(found, linked(sharing, "sharing")), f"{folder}/components")
     classes = classes.join(found.withColumnRenamed("node", "class"), "class", "left").select("high", "low", F.coalesce("component", "class").alias("component_id"))
     return (signed.select("id", "n_shingles", "high", "low").join(classes, ["high", "low"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
