@@ -226,10 +226,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # What most others share is left out, so that rare differences bring documents together.
     common = items.filter("apart").groupBy("pivot", "item").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("pivot", "id").orderBy(F.desc("n"), "item"))
-    x = (items.join(common, ["pivot", "item"]).withColumn("rank", rank).filter("rank > spare")
-         .select("pivot", "item", F.col("id").alias("x"), F.col("component").alias("of_x")))
-    y = items.filter("apart").select("pivot", "item", F.col("id").alias("y"), F.col("component").alias("of_y"))
-    sharing = x.join(y, ["pivot", "item"]).filter("of_x <> of_y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    ranked = checkpoint_table(items.join(common, ["pivot", "item"]).withColumn("rare", rank > F.col("spare")), f"{folder}/ranked")
+    x, y = (ranked.select("pivot", "item", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "apart", "rare"))) for side in "xy")
+    # Of two that are both apart, each can leave out its share, and one order is enough.
+    once = ~F.col("apart_x") | (F.col("rare_y") & (F.col("id_x") < F.col("id_y")))
+    sharing = (x.filter("rare_x").join(y.filter("apart_y"), ["pivot", "item"]).filter(once & (F.col("component_x") != F.col("component_y")))
+               .select(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).distinct())
     found = checkpoint_table(joined(found, linked(sharing, "sharing")), f"{folder}/components")
     classes = classes.join(found.withColumnRenamed("node", "class"), "class", "left").select("high", "low", F.coalesce("component", "class").alias("component_id"))
     return (signed.select("id", "n_shingles", "high", "low").join(classes, ["high", "low"], "left")
