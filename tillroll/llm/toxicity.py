@@ -164,8 +164,9 @@ def learn_toxicity(labelled: DataFrame, corpus: DataFrame, texts: int = LABELLED
                    label_column: str = "toxic") -> ToxicityModel:
     """A model from ``labelled`` texts (label 0 or 1) and the characters of ``corpus``.
 
-    Learns from about ``texts`` labelled rows, chosen by a hash of the text; rows
-    without a text or label teach nothing. A feature is toxic if chance would
+    Learns from about ``texts`` different labelled texts, chosen by a hash of the
+    text; copies of a text with the same label count once, and rows without a text
+    or label teach nothing. A feature is toxic if chance would
     hardly put it into so many toxic texts and so few others. With no labelled
     texts every score is 0.
     """
@@ -173,8 +174,9 @@ def learn_toxicity(labelled: DataFrame, corpus: DataFrame, texts: int = LABELLED
     characters = learn_characters(corpus, text_column)
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")).filter(
         "text is not null and toxic in (0, 1)")
-    share = int(min(1.0, texts / max(rows.count(), 1)) * 1_000_000)
-    rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).persist()
+    different = rows.select(F.xxhash64("text"), "toxic").distinct().count()
+    share = int(min(1.0, texts / max(different, 1)) * 1_000_000)
+    rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct().persist()
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         rows.unpersist()
