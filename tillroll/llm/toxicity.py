@@ -111,24 +111,35 @@ def _features(texts: pa.Array, characters: np.ndarray):
     if thrice:
         odd[own[np.searchsorted(starts, sorted(thrice), "right") - 1]] = True
     extra = [text[starts[i]:ends[j - 1]].replace(b"\0", b"") for i, j in spaced]
-    restored = {int(i): _plain_or_restored(text[one[i]:stop[i]], characters) for i in np.flatnonzero(odd)}
-    hashes = np.zeros((len(one) + len(extra), len(BEGINNINGS) + 1), np.uint64)
+    restored = {int(i): _readings(text[one[i]:stop[i]], characters) for i in np.flatnonzero(odd)}
+    second = {i: len(one) + len(extra) + k for k, i in enumerate(i for i, found in restored.items() if len(found) > 1)}
+    hashes = np.zeros((len(one) + len(extra) + len(second), len(BEGINNINGS) + 1), np.uint64)
     plain = np.flatnonzero(~odd)
     for length, group in length_groups(one[plain], stop[plain]):
         hashes[plain[group]] = _beginnings(span_rows(mapped, one[plain[group]], length))
-    for i, word in [*restored.items(), *((len(one) + k, _plain_or_restored(w, characters)) for k, w in enumerate(extra))]:
+    for i, word in [*((i, found[0]) for i, found in restored.items()), *((second[i], restored[i][1]) for i in second),
+                    *((len(one) + k, _readings(w, characters)[0]) for k, w in enumerate(extra))]:
         if word:
             hashes[i] = _beginnings(np.frombuffer(word, np.uint8)[None])[0]
     for k, (i, _) in enumerate(spaced):  # the joined word takes its first character's place
         own[i] = len(one) + k
+    if second:  # a second reading stands before the first, as a word of its own
+        row = np.zeros(len(hashes), np.int64)
+        row[list(second)] = list(second.values())
+        at = np.flatnonzero(row[own])
+        own, first = np.insert(own, at, row[own[at]]), first + np.searchsorted(at, first)
     return hashes, own, first
 
 
-def _plain_or_restored(word: bytes, characters: np.ndarray) -> bytes:
-    bare = word.strip(b"@$!0123456789")
-    if all(_PLAIN[b] for b in bare) and not _THRICE.search(bare) and (bare == word or len(bare) > 3):
-        return bare
-    return restore(word.strip(b"!"), characters)
+def _readings(word: bytes, characters: np.ndarray) -> list[bytes]:
+    """What a word may say: one reading takes marks and digits at its edges for
+    letters ("$tupid"), the other leaves them out ("@moron"). Letter statistics
+    alone often choose wrongly between the two, so both are kept."""
+    found = []
+    for part in (word.rstrip(b"!"), word.strip(b"@$!0123456789")):
+        plain = all(_PLAIN[b] for b in part) and not _THRICE.search(part)
+        found.append(part if plain else restore(part, characters))
+    return list(dict.fromkeys(w for w in found if w)) or [b""]
 
 
 def _beginnings(rows: np.ndarray) -> np.ndarray:
