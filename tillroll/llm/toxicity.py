@@ -26,7 +26,7 @@ from tillroll.llm.text import (add_columns, byte_table, crc_bucket, flat_bytes,
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
 #: Log-probabilities of the channel: another character for a letter, and one more of the same letter.
 SWAPPED, REPEATED = -1.0, -2.0
-#: So many single characters in a row are read as one word.
+#: So many single characters in a row are read as spaced-out words.
 SPACED = 4
 #: Word beginnings of these lengths in bytes are features, besides whole words.
 BEGINNINGS = range(4, 11)
@@ -70,13 +70,16 @@ def learn_characters(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
-def restore(word: bytes, characters: np.ndarray) -> bytes:
-    """The likeliest word behind a disguised one, in lower case."""
+def restore(word: bytes, characters: np.ndarray, spaced: bool = False) -> bytes:
+    """The likeliest word behind a disguised one, in lower case. Between ``spaced``
+    characters a word may end and another begin; the letters of all are returned."""
     paths = {(0, 0): (0.0, b"")}
     before = b""
     for byte in word:
         seen = bytes([byte])
         options = [(seen, 0.0)] if _PLAIN[byte] else [(c.encode(), SWAPPED) for c in STANDS_FOR.get(chr(byte), "")]
+        if spaced and before:
+            paths = paths | {(0, 0): max((s + characters[a, b, 0], out) for (a, b), (s, out) in paths.items())}
         reached: dict[tuple[int, int], tuple[float, bytes]] = {}
         for (a, b), (score, out) in paths.items():
             if seen == before:
@@ -97,7 +100,7 @@ def _features(texts: pa.Array, characters: np.ndarray):
     """Features of each text's restored words: (hashes per distinct word as a
     matrix with 0 for none, index of each word's own, first word of each text)."""
     mapped, starts, ends, first = _words(texts)
-    # Runs of single characters are one word each.
+    # Runs of single characters are words whose boundaries are unknown.
     single = np.diff(((ends - starts) == 1).astype(np.int8), prepend=0, append=0)
     spaced = []
     for a, b in zip(np.flatnonzero(single == 1).tolist(), np.flatnonzero(single == -1).tolist()):
@@ -110,7 +113,13 @@ def _features(texts: pa.Array, characters: np.ndarray):
     thrice = {m.start() for m in _THRICE.finditer(text)}
     if thrice:
         odd[own[np.searchsorted(starts, sorted(thrice), "right") - 1]] = True
-    extra = [text[starts[i]:ends[j - 1]].replace(b"\0", b"") for i, j in spaced]
+    extra: dict[bytes, int] = {}
+    places = []
+    for i, j in spaced:  # a word may begin at each letter, which takes the place of a character
+        letters = _spaced_letters(text[starts[i]:ends[j - 1]].replace(b"\0", b""), characters)
+        for k in range(len(letters)):
+            word = letters[k:k + BEGINNINGS.stop - 1] if k else letters
+            places.append((i + k, extra.setdefault(word, len(one) + len(extra))))
     restored = {int(i): _readings(text[one[i]:stop[i]], characters) for i in np.flatnonzero(odd)}
     second = {i: len(one) + len(extra) + k for k, i in enumerate(i for i, found in restored.items() if len(found) > 1)}
     hashes = np.zeros((len(one) + len(extra) + len(second), len(BEGINNINGS) + 1), np.uint64)
@@ -118,11 +127,11 @@ def _features(texts: pa.Array, characters: np.ndarray):
     for length, group in length_groups(one[plain], stop[plain]):
         hashes[plain[group]] = _beginnings(span_rows(mapped, one[plain[group]], length))
     for i, word in [*((i, found[0]) for i, found in restored.items()), *((second[i], restored[i][1]) for i in second),
-                    *((len(one) + k, _readings(w, characters)[0]) for k, w in enumerate(extra))]:
+                    *((i, word) for word, i in extra.items())]:
         if word:
             hashes[i] = _beginnings(np.frombuffer(word, np.uint8)[None])[0]
-    for k, (i, _) in enumerate(spaced):  # the joined word takes its first character's place
-        own[i] = len(one) + k
+    for i, row in places:
+        own[i] = row
     if second:  # a second reading stands before the first, as a word of its own
         row = np.zeros(len(hashes), np.int64)
         row[list(second)] = list(second.values())
@@ -142,6 +151,11 @@ def _readings(word: bytes, characters: np.ndarray) -> list[bytes]:
     return list(dict.fromkeys(w for w in found if w)) or [b""]
 
 
+def _spaced_letters(run: bytes, characters: np.ndarray) -> bytes:
+    plain = all(_PLAIN[b] for b in run) and not _THRICE.search(run)
+    return run if plain else restore(run, characters, spaced=True)
+
+
 def _beginnings(rows: np.ndarray) -> np.ndarray:
     hashes = prefix_hashes(rows)
     out = np.zeros((len(rows), len(BEGINNINGS) + 1), np.uint64)
