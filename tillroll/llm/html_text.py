@@ -44,6 +44,8 @@ OTHER_NAMES = frozenset("head nav menu header footer aside sidebar form button s
 PATH_SIZE, WORD_SIZE, HIDDEN = 512, 64, 12
 INPUTS = PATH_SIZE + WORD_SIZE + 3
 TRAINING_PAGES = 250
+#: A training step reads at most so many blocks in a row of a page, from another place each time.
+STRETCH = 200
 
 
 @dataclass
@@ -216,7 +218,8 @@ class Labeller:
             for start in range(0, len(order), batch):
                 inputs, labels = [], []
                 for k in order[start:start + batch]:
-                    page = _with_side_blocks(pages[k], rng)
+                    start_block = int(rng.integers(len(pages[k]) - STRETCH + 1)) if len(pages[k]) > STRETCH else 0
+                    page = _with_side_blocks(pages[k][start_block:start_block + STRETCH], rng)
                     hidden = MAIN_NAMES if rng.random() < 0.25 else frozenset()
                     inputs.append(vectors(page, hidden))
                     labels.append(np.array([marked_label(b) for b in page], np.float32))
@@ -251,7 +254,7 @@ def train_labeller(pages: DataFrame, sample: int = TRAINING_PAGES, html_column:
     named = pages.select(F.col(html_column).alias("html")).filter(F.col(html_column).rlike(r"(?i)<(article|main)\b"))
     share = min(1.0, 1.5 * sample / max(named.count(), 1))
     rows = (named.filter(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
-            .filter(F.length("html") < 20_000).limit(sample).collect())  # at most ``sample`` short pages to learn from
+            .limit(sample).collect())  # at most ``sample`` pages to learn from
     found = [b for r in sorted(rows) if (b := blocks(r["html"]))]
     found = found or [blocks("<body><nav>Home</nav><article><h1>Title</h1><p>Some text.</p></article><footer>End</footer>")]
     labeller = Labeller()
