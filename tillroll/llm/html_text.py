@@ -110,8 +110,8 @@ def vectors(page: list[Block], hidden: frozenset[str] = frozenset()) -> np.ndarr
             row[_slot(name, PATH_SIZE)] = 1
         text = block.text
         words = text.lower().split()
-        for word in words[:50]:  # enough to tell a block's kind; its text is kept whole
-            row[PATH_SIZE + _slot(word, WORD_SIZE)] += 1 / min(len(words), 50)
+        for word in words:
+            row[PATH_SIZE + _slot(word, WORD_SIZE)] += 1 / len(words)
         row[-3:] = np.log1p(len(text)) / 8, min(1.0, block.linked / len(text)), text[-1] in ".!?"
     return out
 
