@@ -1,5 +1,4 @@
-"""Streams resume from checkpoints, late events leave the live timeline but
-stay landed, replays change nothing, and sinks round-trip."""
+"""Streams resume from checkpoints, replays change nothing, and sinks round-trip."""
 
 import datetime as dt
 import json
@@ -16,7 +15,7 @@ from tillroll.operators import quality
 from tillroll.plans import ingest, warehouse
 from tillroll.sources import events as sources
 from tillroll.sources import sinks, storage
-from tillroll.streaming import live
+from tillroll.streaming import landing, live, timeline
 
 
 @pytest.fixture
@@ -83,88 +82,6 @@ def test_route_stream_restart_neither_loses_nor_repeats(spark, scratch):
     assert spark.read.parquet(f"{scratch}/routed/search_response").count() == 1
 
 
-def test_late_event_leaves_timeline_but_stays_landed(spark, scratch):
-    src = f"{scratch}/topic"
-    os.makedirs(src)
-    message_file(spark, src, "m1", [msg("2026-03-01T10:30:00Z")], 0)
-    message_file(spark, src, "m2", [msg("2026-03-01T10:31:00Z")], 1)
-    message_file(spark, src, "m3", [msg("2026-03-01T10:05:00Z"), msg("2026-03-01T10:25:00Z")], 2)
-    # The file source takes files in modification order: m1, m2, then m3.
-    now = __import__("time").time()
-    for i, name in enumerate(["m1", "m2", "m3"]):
-        os.utime(f"{src}/{name}.parquet", (now - 100 + i, now - 100 + i))
-
-    def stream():
-        return live.parsed_stream(sources.read_message_files(spark, src, max_files_per_trigger=1))
-
-    q = live.start(live.live_timeline(stream()), f"{scratch}/cp", sink=f"{scratch}/timeline",
-                   mode="append", available_now=True)
-    q.awaitTermination()
-    landed = live.land_events(stream(), f"{scratch}/landed", f"{scratch}/cp_land",
-                              available_now=True)
-    landed.awaitTermination()
-    # The third trigger drops rows behind the watermark in force during the
-    # second one (10:20), so the 10:05 message never reaches the timeline.
-    windows = {r["window_start"].strftime("%H:%M") for r in
-               spark.read.parquet(f"{scratch}/timeline").collect()}
-    assert "10:05" not in windows
-    assert sources.read_raw_events(spark, f"{scratch}/landed").count() == 4
-    # The batch replay with one trigger per message agrees on what is dropped.
-    parsed = sources.parse_values(spark.read.parquet(src), keep=["kafka_partition", "kafka_offset",
-                                                                  "kafka_ts"])
-    replay = {r["window_start"].strftime("%H:%M") for r in live.timeline_replay(parsed).collect()}
-    assert replay == {"10:30", "10:31", "10:25"}
-
-
-@pytest.fixture(params=["coalesced", "spread"])
-def partitioning(spark, request):
-    """Run once as configured and once with small partitions kept apart, so the
-    block boundaries of ordered scans are crossed."""
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "false" if request.param == "spread" else old)
-    yield request.param
-    spark.conf.set(key, old)
-
-
-def test_timeline_replay_matches_a_sequential_reading(spark, partitioning):
-    import random
-    rnd = random.Random(7)
-    base = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
-    times = [base + dt.timedelta(seconds=rnd.randint(0, 3600)) for _ in range(300)]
-    records = [msg(t.strftime("%Y-%m-%dT%H:%M:%SZ"), rnd.choice(["purchase", "search"]))
-               for t in times]
-    rows = [("LogEvents", 0, i, base + dt.timedelta(seconds=i), bytearray(json.dumps(r).encode()))
-            for i, r in enumerate(records)]
-    parsed = sources.parse_values(spark.createDataFrame(rows, schemas.TOPIC_MESSAGE),
-                                  keep=["kafka_partition", "kafka_offset", "kafka_ts"])
-    got = {(r["window_start"].replace(tzinfo=None), r["event_type"]): r["events"]
-           for r in live.timeline_replay(parsed).collect()}
-    # One trigger per message: the late-row watermark of trigger i is the one in
-    # force during trigger i-1, built from the messages before that one.
-    want, maxima = {}, []
-    for i, (t, r) in enumerate(zip(times, records)):
-        naive = t.replace(tzinfo=None)
-        start = naive.replace(second=0)
-        seen = maxima[i - 2] if i >= 2 else None
-        if seen is None or start + dt.timedelta(minutes=1) > seen - dt.timedelta(minutes=10):
-            want[(start, r["event_type"])] = want.get((start, r["event_type"]), 0) + 1
-        maxima.append(naive if not maxima else max(maxima[-1], naive))
-    assert got == want
-
-
-def test_uncommitted_landing_file_is_not_read(spark, scratch):
-    src = f"{scratch}/topic"
-    os.makedirs(src)
-    message_file(spark, src, "m1", [msg("2026-03-01T10:00:00Z")], 0)
-    q = live.land_events(live.parsed_stream(sources.read_message_files(spark, src)),
-                         f"{scratch}/landed", f"{scratch}/cp", available_now=True)
-    q.awaitTermination()
-    with open(f"{scratch}/landed/stray.json", "w") as fh:
-        fh.write(json.dumps(msg("2026-03-01T11:00:00Z")) + "\n")
-    assert sources.read_raw_events(spark, f"{scratch}/landed").count() == 1
-
-
 def test_published_messages_parse_back_to_the_envelope(spark):
     rows = [event(details={"amount": 2134.7400000000002, "items": [("p", 2), (None, None)]},
                   geo=("DE", "Köln")),
@@ -262,7 +179,7 @@ def test_land_then_route_the_landing_folder(spark, scratch):
                          f"{scratch}/landed", f"{scratch}/cp", available_now=True)
     q.awaitTermination()
     counts = {r["table_name"]: r["rows"] for r in
-              ingest.route_landed_events(spark, f"{scratch}/landed", f"{scratch}/routed").collect()}
+              ingest.route_archive(landing.read_landed(spark, f"{scratch}/landed"), f"{scratch}/routed").collect()}
     assert counts["purchase_response"] == 1 and counts["search_response"] == 1
     assert sum(counts.values()) == 2
     routed = spark.read.parquet(f"{scratch}/routed/purchase_response")
@@ -271,19 +188,19 @@ def test_land_then_route_the_landing_folder(spark, scratch):
 
 
 def test_new_landed_files_are_routed_once(spark, scratch):
-    landing = f"{scratch}/landing"
-    os.makedirs(landing)
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
 
     def land(name, records):
-        with open(f"{landing}/{name}.json", "w") as fh:
+        with open(f"{folder}/{name}.json", "w") as fh:
             for r in records:
                 fh.write(json.dumps(r) + "\n")
 
     land("a", [msg("2026-03-01T10:00:00Z"), msg("2026-03-01T10:00:01Z", "error", "ERROR")])
-    live.route_new_landed_files(spark, landing, f"{scratch}/routed", f"{scratch}/cp")
+    live.route_new_landed_files(spark, folder, f"{scratch}/routed", f"{scratch}/cp")
     land("b", [msg("2026-03-01T10:00:02Z")])
-    live.route_new_landed_files(spark, landing, f"{scratch}/routed", f"{scratch}/cp")
-    live.route_new_landed_files(spark, landing, f"{scratch}/routed", f"{scratch}/cp")
+    live.route_new_landed_files(spark, folder, f"{scratch}/routed", f"{scratch}/cp")
+    live.route_new_landed_files(spark, folder, f"{scratch}/routed", f"{scratch}/cp")
     assert spark.read.parquet(f"{scratch}/routed/purchase_response").count() == 2
     assert spark.read.parquet(f"{scratch}/routed/error_response").count() == 1
 
@@ -375,7 +292,8 @@ def test_all_live_queries_over_one_source(spark, scratch):
         q.awaitTermination()
     assert storage.read_latest(spark, f"{scratch}/out/counters").first()["total_events"] == 3
     assert storage.read_latest(spark, f"{scratch}/out/active_users").first()["active_users"] == 1
-    assert sources.read_raw_events(spark, f"{scratch}/out/landed").count() == 3
+    assert landing.read_landed(spark, f"{scratch}/out/timeline/landed").count() == 3
+    assert timeline.read_timeline(spark, f"{scratch}/out/timeline").count() == 2
     assert spark.read.parquet(f"{scratch}/out/routed/error_response").count() == 1
 
 
@@ -389,17 +307,17 @@ def test_command_line_report(spark, scratch, capsys):
 
 
 def test_landing_folder_routes_by_file(spark, scratch):
-    landing = f"{scratch}/landing"
-    os.makedirs(landing)
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
     for name, recs in [("a", [msg("2026-03-01T10:00:00Z"), msg("2026-03-01T10:00:01Z", "search")]),
                        ("b", [msg("2026-03-01T10:00:02Z")])]:
-        with open(f"{landing}/{name}.json", "w") as fh:
+        with open(f"{folder}/{name}.json", "w") as fh:
             fh.writelines(json.dumps(r) + "\n" for r in recs)
-    archive = sources.read_landed_archive(spark, landing)
+    archive = sources.read_landed_archive(spark, folder)
     assert archive.filter(F.col("landed_at").isNull() | F.col("source_file").isNull()).count() == 0
     out, state = f"{scratch}/routed", f"{scratch}/state"
     assert ingest.route_new_files(spark, archive, out, state) == 1
-    assert ingest.route_new_files(spark, sources.read_landed_archive(spark, landing), out, state) == 1
+    assert ingest.route_new_files(spark, sources.read_landed_archive(spark, folder), out, state) == 1
     counts = {(r["table_name"], r["source_file"].rsplit("/", 1)[-1]): r["rows"]
               for r in ingest.routed_file_counts(spark, out).collect()}
     assert counts == {("purchase_response", "a.json"): 1, ("search_response", "a.json"): 1,

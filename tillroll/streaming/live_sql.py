@@ -77,3 +77,36 @@ FROM (VALUES ('search', 'search_response'), ('error', 'error_response'),
 LEFT JOIN ({PARSED}) p ON p.event_type = r.event_type
 GROUP BY r.table_name
 """
+
+
+def number_field(path: str, kind: str, types: str) -> str:
+    return f"CASE WHEN parse_ok AND json_type(v, '{path}') IN {types} THEN json_extract(v, '{path}')::{kind} END"
+
+
+def item_field(name: str, value: str) -> str:
+    return f"""CASE WHEN parse_ok AND json_type(v, '$.details.items') = 'ARRAY'
+            THEN list_transform(json_extract(v, '$.details.items[*]'), lambda x: {value}) END AS {name}"""
+
+
+LAND_EVENT_STREAM_SQL = f"""
+SELECT {text_field('$.timestamp')} AS timestamp, {text_field('$.level')} AS level, {text_field('$.service')} AS service,
+       {text_field('$.event_type')} AS event_type, {text_field('$.user_id')} AS user_id,
+       {text_field('$.session_id')} AS session_id, {text_field('$.product_id')} AS product_id,
+       {number_field('$.session_duration', 'BIGINT', INTEGER_TYPES)} AS session_duration,
+       {text_field('$.device_type')} AS device_type,
+       {text_field('$.geo_location.country')} AS geo_country, {text_field('$.geo_location.city')} AS geo_city,
+       {number_field('$.details.amount', 'DOUBLE', NUMBER_TYPES)} AS amount,
+       {text_field('$.details.payment_method')} AS payment_method,
+       {item_field('item_products', "json_extract_string(x, '$.product_id')")},
+       {item_field('quantities', f"CASE WHEN json_type(x, '$.quantity') IN {INTEGER_TYPES} THEN json_extract(x, '$.quantity')::BIGINT END")},
+       {text_field('$.details.order_id')} AS order_id, {text_field('$.details.query')} AS query,
+       {number_field('$.details.results_count', 'BIGINT', INTEGER_TYPES)} AS results_count,
+       {text_field('$.details.shipping_method')} AS shipping_method,
+       {text_field('$.details.delivery_estimate')} AS delivery_estimate,
+       {text_field('$.details.completed_at')} AS completed_at,
+       {text_field('$.details.shipping_address')} AS shipping_address,
+       {number_field('$.details.attempted_amount', 'DOUBLE', NUMBER_TYPES)} AS attempted_amount,
+       {text_field('$.details.failed_at')} AS failed_at,
+       {text_field('$.error_code')} AS error_code, {text_field('$.message')} AS message, {text_field('$.error_at')} AS error_at
+FROM (SELECT TRUE AS parse_ok, CASE WHEN parse_ok THEN v ELSE '{{}}' END AS v FROM ({MESSAGES}))
+"""
