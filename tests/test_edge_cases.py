@@ -93,9 +93,9 @@ def test_simultaneous_purchases_are_numbered(spark):
     rows = [event(user_id="user_2", details=d), event(user_id="user_1", details=d)]
     rows += [event(user_id="user_3", details=d)] * 5
     df = staging.stage_orders(events_df(spark, rows), RUN_AT)
-    for chunk, hot in ((1 << 20, 1 << 20), (2, 1 << 20), (2, 1), (1 << 20, 0)):
+    for chunk in (1 << 20, 2):
         got = sorted((r["user_id"], r["rn"]) for r in
-                     staging.number_purchases(df, chunk, hot).collect())
+                     staging.number_purchases(df, chunk).collect())
         assert got == [("user_1", 1), ("user_2", 2)] + [("user_3", n) for n in range(3, 8)]
     dates = dimensions.dim_date(staging.stage_events(events_df(spark, rows), RUN_AT))
     assert dates.count() == 1
@@ -267,10 +267,9 @@ def test_numbering_of_large_instants_matches_a_sort(spark):
             tuple(r[c] for c in staging.PURCHASE_ORDER))
     expected = sorted((t, combo, i + 1) for t, combos in want.items()
                       for i, combo in enumerate(sorted(combos)))
-    for hot in (1 << 20, 10):
-        got = sorted((r["timestamp"], tuple(r[c] for c in staging.PURCHASE_ORDER), r["rn"])
-                     for r in staging.number_purchases(orders, 3, hot).collect())
-        assert got == expected
+    got = sorted((r["timestamp"], tuple(r[c] for c in staging.PURCHASE_ORDER), r["rn"])
+                 for r in staging.number_purchases(orders, 3).collect())
+    assert got == expected
     spark.conf.set(key, old)
 
 
@@ -313,7 +312,7 @@ def test_one_instant_with_many_purchases_is_numbered_exactly(spark):
             F.lit("prod_1").alias("product_id"), F.lit(1).alias("quantity"),
             F.lit(5).cast("decimal(18,2)").alias("amount"), F.lit("paypal").alias("payment_method"),
             F.lit("Purchase").alias("status"))
-        numbered = staging.number_purchases(orders, chunk=7, hot_rows=1000)
+        numbered = staging.number_purchases(orders, chunk=7)
         per_user = numbered.groupBy("user_id").agg(
             F.min("rn").alias("lo"), F.max("rn").alias("hi"), F.count(F.lit(1)).alias("n"))
         rows = sorted(per_user.collect(), key=lambda r: r["user_id"])

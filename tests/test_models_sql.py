@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
-from tillroll.plans import ingest, ingest_sql, warehouse, warehouse_sql
+from tillroll.plans import business, ingest, ingest_sql, warehouse, warehouse_sql
 
 CASES = {
     "route_search": (ingest.run_route_search, ingest_sql.ROUTE_SEARCH_SQL),
@@ -22,6 +22,8 @@ CASES = {
     "upsert_user_profiles": (ingest.run_upsert_user_profiles, ingest_sql.UPSERT_USER_PROFILES_SQL),
     "stage_events": (warehouse.run_stage_events, warehouse_sql.STAGE_EVENTS_SQL),
     "stage_orders": (warehouse.run_stage_orders, warehouse_sql.STAGE_ORDERS_SQL),
+    "product_report": (business.run_product_report, business.PRODUCT_REPORT_SQL),
+    "user_report": (business.run_user_report, business.USER_REPORT_SQL),
     "number_purchases": (warehouse.run_number_purchases, warehouse_sql.NUMBER_PURCHASES_SQL),
     "stage_users": (warehouse.run_stage_users, warehouse_sql.STAGE_USERS_SQL),
     "snapshot_product_history": (warehouse.run_snapshot_product_history,

@@ -48,7 +48,7 @@ def test_staged_keys_are_unique_and_numbering_has_no_gaps(spark, rows):
     staged = staging.stage_events(df, warehouse.DEFAULT_RUN_AT)
     assert staged.count() == staged.select("event_sk").distinct().count()
     orders = staging.stage_orders(df, warehouse.DEFAULT_RUN_AT)
-    numbered = staging.number_purchases(orders, chunk=2, hot_rows=1)
+    numbered = staging.number_purchases(orders, chunk=2)
     per_instant = numbered.groupBy("timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.min("rn").alias("lo"), F.max("rn").alias("hi"),
         F.countDistinct("rn").alias("d")).collect()

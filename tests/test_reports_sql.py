@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
-from tillroll.plans import events, geography, products, timeline, users
+from tillroll.plans import activity, events, geography, monitoring, products, timeline, users
 
 CASES = {
     "user_summary": (users.run_user_summary, users.USER_SUMMARY_SQL),
@@ -24,6 +24,8 @@ CASES = {
     "high_value_products": (products.run_high_value_products, products.HIGH_VALUE_PRODUCTS_SQL),
     "top_brands": (products.run_top_brands, products.TOP_BRANDS_SQL),
     "top_rated_products": (products.run_top_rated_products, products.TOP_RATED_PRODUCTS_SQL),
+    "rolling_active_users": (activity.run_rolling_active_users, activity.ROLLING_ACTIVE_USERS_SQL),
+    "monitoring_panels": (monitoring.run_monitoring_panels, monitoring.MONITORING_PANELS_SQL),
     "event_counters": (events.run_event_counters, events.EVENT_COUNTERS_SQL),
     "event_rates": (events.run_event_rates, events.EVENT_RATES_SQL),
     "activity_since": (events.run_activity_since, events.ACTIVITY_SINCE_SQL),

@@ -54,7 +54,7 @@ def test_null_and_empty_checks_and_bands(spark):
     empty = quality.with_passed(quality.check_not_empty(df.limit(0))).first()
     assert (empty["rows"], empty["passed"]) == (0, False)
     bands = spark.createDataFrame([(10.0,), (75.0,), (90.0,)], "v double").select(
-        quality.range_band(F.col("v"), 0, 100).alias("b"))
+        quality.colour_steps(F.col("v"), {0: "green", 70: "yellow", quality.share_of_range(0, 100, 0.85): "red"}).alias("b"))
     assert [r["b"] for r in bands.collect()] == ["green", "yellow", "red"]
 
 

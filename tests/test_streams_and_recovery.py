@@ -125,7 +125,7 @@ def test_route_new_files_moves_each_file_once(spark, scratch):
     assert ingest.route_new_files(spark, df, out, state) == 2
     assert ingest.route_new_files(spark, df, out, state) == 2
     got = {(r["table_name"], r["source_file"]): r["rows"] for r in
-           ingest.routed_file_counts(spark, out).collect()}
+           ingest.routed_file_counts(spark, out, state).collect()}
     assert got == {("purchase_response", "f1"): 1, ("search_response", "f1"): 1,
                    ("error_response", "f2"): 1}
 
@@ -248,7 +248,7 @@ def test_two_incremental_refreshes_equal_one_full_load(spark, scratch):
                        ("dim_users", ["user_sk", "user_id", "email"]),
                        ("snapshot_product_history", ["product_id", "price", "valid_from",
                                                      "valid_to"])]:
-        got = spark.read.parquet(storage.latest_version(spark, f"{inc}/{name}")) \
+        got = warehouse.read_history(spark, f"{inc}/{name}") \
             if name == "snapshot_product_history" else spark.read.parquet(f"{inc}/{name}")
         assert rows(got, cols) == rows(full[name], cols), name
     # The first product version is frozen at the first load, as insert-only loading does.
@@ -319,26 +319,29 @@ def test_landing_folder_routes_by_file(spark, scratch):
     assert ingest.route_new_files(spark, archive, out, state) == 1
     assert ingest.route_new_files(spark, sources.read_landed_archive(spark, folder), out, state) == 1
     counts = {(r["table_name"], r["source_file"].rsplit("/", 1)[-1]): r["rows"]
-              for r in ingest.routed_file_counts(spark, out).collect()}
+              for r in ingest.routed_file_counts(spark, out, state).collect()}
     assert counts == {("purchase_response", "a.json"): 1, ("search_response", "a.json"): 1,
                       ("purchase_response", "b.json"): 1}
 
 
 def test_wide_log_updates_equal_a_full_rebuild(spark, scratch):
     from tests.conftest import data_dir
-    from tillroll.operators import routing
     from tillroll.sources import tables
     ev = tables.landed_events(spark, data_dir("odd"))
     cut = F.lit(dt.datetime(2026, 3, 15, tzinfo=UTC))
     table = f"{scratch}/ecomm_log"
-    ingest.update_wide_event_log(spark, ev.filter(F.col("landed_at") < cut), table)
-    first = storage.latest_version(spark, table)
+    ingest.update_wide_event_log(spark, ev.filter(F.col("landed_at") < cut), table, buckets=5)
     ingest.update_wide_event_log(spark, ev.filter(F.col("landed_at") >= cut), table)
-    assert storage.latest_version(spark, table) != first
-    merged = storage.read_latest(spark, table).select(*routing.WIDE_LOG_COLUMNS)
-    full = ingest.load_wide_event_log(ev)
-    assert sorted(map(repr, merged.collect())) == sorted(map(repr, full.collect()))
-    assert spark.read.parquet(first).count() <= merged.count()
+    merged, full = ingest.read_wide_event_log(spark, table), ingest.load_wide_event_log(ev)
+    rows = sorted(map(repr, full.collect()))
+    assert sorted(map(repr, merged.collect())) == rows
+    # One more event touches one bucket; the files of the others stay.
+    files = set(merged.inputFiles())
+    ingest.update_wide_event_log(spark, ev.filter("user_id is not null and session_id is not null").limit(1), table)
+    again = ingest.read_wide_event_log(spark, table)
+    assert sorted(map(repr, again.collect())) == rows
+    buckets = lambda paths: {p.split("bucket=")[1].split("/")[0] for p in paths}
+    assert len(buckets(set(again.inputFiles()) - files)) <= 1 and len(buckets(set(again.inputFiles()) & files)) >= 4
 
 
 def test_profile_batches_equal_one_upsert(spark, scratch):

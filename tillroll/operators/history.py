@@ -44,7 +44,19 @@ def build_history(snapshots: DataFrame) -> DataFrame:
     open version's price and stock. The window holds one product's snapshots
     (at most one row per run), so no partition grows with the data.
     """
+    return _versions(conform_products(snapshots).dropDuplicates(["product_id", "snapshot_at"]))
+
+
+def advance_history(open_versions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The open versions and what newer snapshots make of them: closed where price
+    or stock changed, followed by the versions opened since. Earlier versions are
+    not needed: an open one stands for the last snapshot that its product was in."""
     rows = conform_products(snapshots).dropDuplicates(["product_id", "snapshot_at"])
+    known = open_versions.withColumnRenamed("valid_from", "snapshot_at").select(*rows.columns)
+    return _versions(known.unionByName(rows))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("product_id").orderBy("snapshot_at")
     first_seen = F.lag("snapshot_at").over(w).isNull()
     flagged = rows.withColumn(

@@ -63,9 +63,15 @@ def volume_band(total: Column, low: int = 50, high: int = 100) -> Column:
             .otherwise(F.lit("high")))
 
 
-def range_band(value: Column, lo: float, hi: float, warn: float = 0.70,
-               crit: float = 0.85) -> Column:
-    """'green', 'yellow' or 'red' by the share of a [lo, hi] range reached."""
-    share = (value - F.lit(lo)) / F.lit(hi - lo)
-    return (F.when(share >= crit, F.lit("red")).when(share >= warn, F.lit("yellow"))
-            .otherwise(F.lit("green")))
+def share_of_range(low: float, high: float, share: float) -> float:
+    """The value at a share of the way from ``low`` to ``high``."""
+    return low + share * (high - low)
+
+
+def colour_steps(value: Column, steps: dict[float, str]) -> Column:
+    """The colour of the highest step that ``value`` reaches; below all steps, that
+    of the lowest."""
+    colour = F.lit(steps[min(steps)])
+    for step in sorted(steps)[1:]:
+        colour = F.when(value >= step, F.lit(steps[step])).otherwise(colour)
+    return colour

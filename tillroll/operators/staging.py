@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,10 +159,9 @@ def stage_orders(events: DataFrame, run_at: dt.datetime | str,
     amount in cents. ``require_payment_method=False`` lifts the payment-method
     test, which upstream producers do not always satisfy for orders.
     """
-    rows = order_rows(events, require_payment_method)
-    distinct = rows.filter(F.col("status") != "Purchase").distinct()
-    purchases = rows.filter(F.col("status") == "Purchase")
-    staged = distinct.unionByName(purchases)
+    # A number of its own keeps each purchase apart, so one scan serves both kinds.
+    own = F.when(F.col("status") == "Purchase", F.monotonically_increasing_id())
+    staged = order_rows(events, require_payment_method).withColumn("_own", own).distinct()
     return staged.select(order_key(source).alias("order_sk"), *ORDER_COLUMNS, "status",
                          *audit_columns(source, run_at))
 
@@ -170,54 +169,28 @@ def stage_orders(events: DataFrame, run_at: dt.datetime | str,
 PURCHASE_ORDER = ["user_id", "product_id", "quantity", "amount", "payment_method"]
 
 
-def _starts_by_window(counted: DataFrame) -> DataFrame:
-    """Rows before each distinct purchase within its instant, by a window per
-    instant (for instants with a bounded number of distinct purchases)."""
-    w = (Window.partitionBy("timestamp").orderBy(*PURCHASE_ORDER)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return counted.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
-
-
-def _starts_by_global_order(counted: DataFrame) -> DataFrame:
-    """The same offsets for very large instants, without one task per instant:
-    each distinct purchase gets its global position (weighted by its copies),
-    and the start within an instant is that position minus the instant's first
-    position, found by a partial aggregation."""
-    order = ["timestamp", *PURCHASE_ORDER]
-    placed = with_positions(counted, order, weight="n", name="_pos")
-    # One row per large instant: few by construction, so it is broadcast.
-    first = placed.groupBy("timestamp").agg(F.min("_pos").alias("_first"))
-    return placed.join(F.broadcast(first), "timestamp").select(
-        *order, "n", (F.col("_pos") - F.col("_first")).alias("start"))
-
-
-def number_purchases(staged_orders: DataFrame, chunk: int = 1 << 20,
-                     hot_rows: int = 1 << 20) -> DataFrame:
+def number_purchases(staged_orders: DataFrame, chunk: int = 1 << 20) -> DataFrame:
     """Number the purchases that share an instant: 1..n within each timestamp,
     ordered by user, product, quantity, amount and payment method.
 
     Exact repeats are counted first (a partial aggregation), so a large group
-    of copies never reaches one task as rows. Instants with at most
-    ``hot_rows`` distinct purchases are numbered by a window per instant;
-    larger ones (at most total/hot_rows of them, so their list is small enough
-    to broadcast) by a global ordering spread over all tasks. Each group of
-    copies is then expanded in chunks of at most ``chunk`` rows.
+    of copies never reaches one task as rows. Each distinct purchase gets its
+    place in one order of all purchases, spread over all tasks; the number
+    within an instant is its distance from the instant's first place. Groups of
+    copies are then expanded in chunks of at most ``chunk`` rows.
     """
     purchases = staged_orders.filter(F.col("status") == "Purchase")
-    counted = purchases.groupBy("timestamp", *PURCHASE_ORDER).agg(F.count(F.lit(1)).alias("n"))
-    hot = (counted.groupBy("timestamp").agg(F.count(F.lit(1)).alias("distinct_rows"))
-           .filter(F.col("distinct_rows") > hot_rows).select("timestamp"))
-    cold = counted.join(F.broadcast(hot), "timestamp", "left_anti")
-    big = counted.join(F.broadcast(hot), "timestamp", "left_semi")
-    starts = _starts_by_window(cold).unionByName(_starts_by_global_order(big))
+    order = ["timestamp", *PURCHASE_ORDER]
+    counted = purchases.groupBy(*order).agg(F.count(F.lit(1)).alias("n"))
+    placed = with_positions(counted, order, weight="n", name="_place")
+    first = placed.groupBy("timestamp").agg(F.min("_place").alias("_first"))
+    starts = placed.join(first, "timestamp").select(*order, "n", (F.col("_place") - F.col("_first")).alias("start"))
     chunks = starts.withColumn(
         "c", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk).cast("bigint"))))
-    spread = chunks.repartition("timestamp", *PURCHASE_ORDER, "c")
+    spread = chunks.repartition(*order, "c")
     lo = F.col("start") + F.col("c") * chunk + 1
     hi = F.least(F.col("start") + F.col("n"), F.col("start") + (F.col("c") + 1) * chunk)
-    numbered = spread.select(
-        "timestamp", "user_id", "product_id", "quantity", "amount", "payment_method",
-        F.explode(F.sequence(lo, hi)).alias("rn"))
+    numbered = spread.select(*order, F.explode(F.sequence(lo, hi)).alias("rn"))
     return numbered.withColumn("rn", F.col("rn").cast(T.IntegerType()))
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
-from tillroll.operators import incremental, routing, staging
+from tillroll.operators import incremental, landings, routing, staging
 from tillroll.session import prepare, work_dir
 from tillroll.sources import catalogs, events as event_sources, sinks, storage, tables
+from tillroll.sources.buckets import read_buckets, upsert_buckets
 
 # Landing instant that splits the archive into two loads in the incremental
 # runners: files and rows landed before it form the first run.
@@ -75,27 +76,30 @@ def route_landed_events(spark: SparkSession, landing_dir: str, out_root: str,
                          run_id)
 
 
+def committed_runs(spark: SparkSession, ledger: str) -> list[int]:
+    return sorted(int(d.removeprefix("run=")) for d in storage.list_dirs(spark, ledger) if d.startswith("run="))
+
+
 def route_new_files(spark: SparkSession, landed: DataFrame, out_root: str, state_dir: str,
-                    fmt: str = "parquet") -> int:
-    """Route only the landed files not processed by an earlier run.
-
-    A ledger table in ``state_dir`` remembers which ``source_file`` each run
-    processed. A run takes the next run number, routes the rows of unseen files
-    into ``out_root/<table>/run=<n>`` (a replay overwrites only its own
-    partition), and commits by writing its ledger partition last. A run that
-    stopped before committing is simply redone under the same number. A run
-    that finds no new file writes nothing. Returns the last committed run.
+                    fmt: str = "parquet", lookback: str | None = None) -> int:
+    """Route only what has landed since the last run.
+
+    A ledger table in ``state_dir`` remembers the landed files of each run (see
+    :mod:`tillroll.operators.landings`, also for ``lookback``). A run takes the
+    next run number, routes the new lines into ``out_root/<table>/run=<n>`` (a
+    replay overwrites only its own partition), and commits by writing its ledger
+    partition last. A run that stopped before committing is simply redone under
+    the same number. A run that finds nothing new writes nothing. Returns the last
+    committed run.
     """
-    ledger_path = f"{state_dir}/ledger"
-    runs = [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, ledger_path)
-            if d.startswith("run=")]
+    ledger = f"{state_dir}/ledger"
+    runs = committed_runs(spark, ledger)
     run = max(runs, default=0) + 1
-    new = landed
-    if runs:
-        seen = spark.read.parquet(ledger_path).select("source_file").distinct()
-        new = landed.join(seen, "source_file", "left_anti")
-    new = new.withColumn("run", F.lit(run))
-    cached = new.persist(StorageLevel.MEMORY_AND_DISK)
+    new = landings.unseen_lines(landed, spark.read.parquet(ledger) if runs else None, lookback)
+    if new is None:
+        return run - 1
+    # Five tables with columns of their own are written from one read of the batch.
+    cached = new.withColumn("run", F.lit(run)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counted = {r["table_name"]: r["rows"] for r in route_counts(cached).collect()}
         if sum(counted.values()) == 0 and cached.isEmpty():
@@ -105,20 +109,20 @@ def route_new_files(spark: SparkSession, landed: DataFrame, out_root: str, state
                 storage.write_run_partition(
                     routing.route(cached, etype, extra=["source_file", "run"]),
                     f"{out_root}/{table}", "run", fmt)
-        files = cached.select("source_file", "run").distinct()
-        storage.write_run_partition(files, ledger_path, "run")
+        storage.write_run_partition(landings.landed_files(cached).withColumn("run", F.lit(run)), ledger, "run")
     finally:
         cached.unpersist()
     return run
 
 
-def routed_file_counts(spark: SparkSession, out_root: str) -> DataFrame:
+def routed_file_counts(spark: SparkSession, out_root: str, state_dir: str) -> DataFrame:
     """Rows per routed table and landed file across all committed runs."""
+    runs = committed_runs(spark, f"{state_dir}/ledger")
     parts = []
     for table in schemas.ROUTED_TABLES.values():
         path = f"{out_root}/{table}"
-        if storage.exists(spark, path):
-            parts.append(spark.read.parquet(path).groupBy("source_file").agg(
+        if runs and storage.exists(spark, path):
+            parts.append(spark.read.parquet(path).filter(F.col("run") <= runs[-1]).groupBy("source_file").agg(
                 F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table_name"), "source_file", "rows"))
     if not parts:
@@ -138,26 +142,32 @@ def load_wide_event_log(events: DataFrame) -> DataFrame:
     a partial aggregation, so a key with many writes is reduced map-side.
     """
     wide = routing.flatten_events(events, extra=["landed_at", "source_file"])
-    key = ["timestamp", "user_id", "session_id"]
-    best = incremental.one_per_key(wide, key, [F.col("landed_at"), F.col("source_file")])
+    best = incremental.one_per_key(wide, WIDE_LOG_KEY, [F.col("landed_at"), F.col("source_file")])
     return best.select(*routing.WIDE_LOG_COLUMNS)
 
 
-def update_wide_event_log(spark: SparkSession, incoming: DataFrame, table: str) -> str:
+WIDE_LOG_KEY = ["timestamp", "user_id", "session_id"]
+
+
+def update_wide_event_log(spark: SparkSession, incoming: DataFrame, table: str, buckets: int = 64) -> None:
     """Apply newly landed events to the wide log stored under ``table``.
 
-    The stored versions keep ``landed_at`` and ``source_file`` beside the 26
-    columns, so a later landing of a key replaces the earlier row exactly as in
-    a full rebuild. The merged log is published as a new complete version; the
-    version it was read from is left untouched. Returns the new version's path.
+    The stored rows keep ``landed_at`` and ``source_file`` beside the 26 columns,
+    so a later landing of a key replaces the earlier row exactly as in a full
+    rebuild. Only the buckets that hold keys of the new events are rewritten (see
+    :mod:`tillroll.sources.buckets`).
     """
-    keep = routing.WIDE_LOG_COLUMNS + ["landed_at", "source_file"]
-    fresh = routing.flatten_events(incoming, extra=["landed_at", "source_file"]).select(*keep)
-    current = storage.read_latest(spark, table)
-    rows = fresh if current is None else current.select(*keep).unionByName(fresh)
-    key = ["timestamp", "user_id", "session_id"]
-    merged = incremental.one_per_key(rows, key, [F.col("landed_at"), F.col("source_file")])
-    return storage.publish_version(merged.select(*keep), table)
+    order = ["landed_at", "source_file"]
+    fresh = routing.flatten_events(incoming, extra=order).select(*routing.WIDE_LOG_COLUMNS, *order)
+    upsert_buckets(spark, fresh, table, WIDE_LOG_KEY, order, buckets)
+
+
+def read_wide_event_log(spark: SparkSession, table: str) -> DataFrame:
+    """The stored wide log's 26 columns; no rows before the first event."""
+    stored = read_buckets(spark, table)
+    if stored is None:
+        stored = load_wide_event_log(spark.createDataFrame([], schemas.LANDED_EVENT))
+    return stored.select(*routing.WIDE_LOG_COLUMNS)
 
 
 def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: str,
@@ -167,7 +177,8 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
     Run 1 loads the rows landed before ``cut``; run 2 those landed at or after
     it, appending only event keys the table does not hold. The table is
     partitioned by event date and run, so each run reads only the dates its
-    batch touches, and replaying a run replaces only its own rows.
+    batch touches, and replaying a run replaces only its own rows. Events that
+    have no key are left out and reported in the table ``<table>_rejected``.
     """
     from tillroll.plans.warehouse import DEFAULT_RUN_AT
     run_at = run_at or DEFAULT_RUN_AT
@@ -181,6 +192,7 @@ def incremental_event_load(spark: SparkSession, events: DataFrame, cut, table: s
             load_run(spark, staged, table, ["event_sk"], run, date_col="event_date")
         finally:
             staged.unpersist()
+        storage.write_run_partition(staging.null_event_keys(batch).withColumn("load_run", F.lit(run)), f"{table}_rejected", "load_run")
     loaded = storage.read_parquet_or_none(spark, table)
     if loaded is None:
         return read_loaded(spark, table, staged.schema)
@@ -281,8 +293,16 @@ def upsert_user_profiles(users: DataFrame, writes: DataFrame) -> DataFrame:
         "signup_date", "last_written_at")
 
 
+def parse_messages(messages: DataFrame, quarantine: str) -> DataFrame:
+    """Parse topic messages, and store the partition and offset of those that can't
+    be parsed as a new version of the table ``quarantine``."""
+    parsed = event_sources.parse_topic_messages(messages)
+    storage.publish_version(event_sources.quarantine(parsed), quarantine)
+    return parsed
+
+
 def run_parse_topic_messages(spark: SparkSession, root: str) -> DataFrame:
-    return event_sources.parse_topic_messages(tables.topic_messages(spark, root))
+    return parse_messages(tables.topic_messages(spark, root), work_dir(spark, "parse_topic_messages") + "/quarantine")
 
 
 def run_publish_events(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +332,7 @@ def run_route_new_events(spark: SparkSession, root: str) -> DataFrame:
     route_new_files(spark, landed.join(early, "source_file", "left_semi"), out, state)
     route_new_files(spark, landed, out, state)
     route_new_files(spark, landed, out, state)
-    return routed_file_counts(spark, out)
+    return routed_file_counts(spark, out, state)
 
 
 def run_load_catalogs(spark: SparkSession, root: str) -> DataFrame:
@@ -323,12 +343,12 @@ def run_load_catalogs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_wide_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """Load the archive into a new wide log (published as its first complete
-    version, stored with the landing order for later updates)."""
+    """Load the archive into a new wide log, stored with the landing order for later
+    updates."""
     prepare(spark)
-    path = update_wide_event_log(spark, tables.landed_events(spark, root),
-                                 work_dir(spark, "wide_event_log") + "/ecomm_log")
-    return spark.read.parquet(path).select(*routing.WIDE_LOG_COLUMNS)
+    table = work_dir(spark, "wide_event_log") + "/ecomm_log"
+    update_wide_event_log(spark, tables.landed_events(spark, root), table, buckets=8)
+    return read_wide_event_log(spark, table)
 
 
 def run_incremental_event_load(spark: SparkSession, root: str) -> DataFrame:

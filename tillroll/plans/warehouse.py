@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import MONEY
-from tillroll.operators import dimensions, facts, history, quality, staging
+from tillroll.operators import dimensions, facts, history, landings, quality, staging
 from tillroll.schemas import DEFAULT_SOURCE
-from tillroll.session import prepare, shared_dir, work_dir
+from tillroll.session import prepare, work_dir
 from tillroll.sources import sinks, storage, tables
 
 # Run time recorded in the audit columns when none is given.
@@ -73,25 +74,57 @@ SALES_REPORT_COLUMNS = T.StructType([
 ])
 
 
+def _input_counts() -> list[Column]:
+    completed = F.col("event_type") == "order_complete"
+    return [F.count(F.lit(1)).alias("input_rows"), F.count_if(completed).alias("completed"),
+            F.count_if(completed & F.col("details.order_id").isNull()).alias("missing_id")]
+
+
 def validate_order_batch(events: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Quality gate on the incoming batch, before any write.
 
     Fails when completed orders lack an order id or no order could be staged;
     empty raw input is a successful no-op, not a failure.
     """
-    raw = events.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("event_type") == "order_complete").alias("completed"),
-        F.count_if((F.col("event_type") == "order_complete")
-                   & F.col("details.order_id").isNull()).alias("missing_id"))
-    staged = quality.check_not_empty(staged_orders, "orders_not_empty")
-    checks = raw.select(F.inline(F.array(
-        F.struct(F.lit("completed_order_id_not_null").alias("check_name"),
-                 F.col("completed").alias("rows"), F.col("missing_id").alias("failing_rows")),
-        F.struct(F.lit("raw_input_present").alias("check_name"),
-                 F.col("input_rows").alias("rows"), F.lit(0).cast("bigint").alias("failing_rows")),
-    ))).unionByName(staged)
-    return quality.with_passed(checks)
+    counts = events.agg(*_input_counts()).crossJoin(staged_orders.agg(F.count(F.lit(1)).alias("orders")))
+    return _order_checks(counts)
+
+
+def _order_checks(counts: DataFrame) -> DataFrame:
+    """The gate's checks from one row of counts."""
+    def check(name: str, rows: str, failing: Column) -> Column:
+        return F.struct(F.lit(name).alias("check_name"), F.col(rows).alias("rows"), failing.cast("bigint").alias("failing_rows"))
+
+    return quality.with_passed(counts.select(F.inline(F.array(
+        check("completed_order_id_not_null", "completed", F.col("missing_id")),
+        check("raw_input_present", "input_rows", F.lit(0)),
+        check("orders_not_empty", "orders", (F.col("orders") == 0).cast("int"))))))
+
+
+class Batch(NamedTuple):
+    """What came in for a refresh, stored once: the landed lines, the orders staged
+    from them, the gate's checks, and the number of lines."""
+
+    landed: DataFrame
+    orders: DataFrame
+    checks: DataFrame
+    rows: int
+
+
+def store_batch(landed: DataFrame, run_at=DEFAULT_RUN_AT, source: str = DEFAULT_SOURCE) -> Batch:
+    """Write the incoming lines to the work area, so that all models read this copy
+    and the archive is scanned once. The counts that the gate needs are taken while
+    the lines and the orders are written; nothing is read for the checks alone."""
+    spark = landed.sparkSession
+    folder = work_dir(spark, "refresh_batch")
+    lines, staged = Observation(), Observation()
+    landed.observe(lines, *_input_counts()).write.parquet(f"{folder}/landed")
+    stored = spark.read.schema(landed.schema).parquet(f"{folder}/landed")
+    orders = staging.stage_orders(stored, run_at, source)
+    orders.observe(staged, F.count(F.lit(1)).alias("orders")).write.parquet(f"{folder}/orders")
+    counts = {**lines.get, **staged.get}
+    checks = _order_checks(spark.createDataFrame([tuple(counts.values())], [*counts]))
+    return Batch(stored, spark.read.schema(orders.schema).parquet(f"{folder}/orders"), checks, counts["input_rows"])
 
 
 def duplicate_key_report(events: DataFrame, run_at=DEFAULT_RUN_AT,
@@ -105,11 +138,15 @@ def duplicate_key_report(events: DataFrame, run_at=DEFAULT_RUN_AT,
 
 def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root: str,
                  run_at=DEFAULT_RUN_AT, source: str = DEFAULT_SOURCE,
-                 only: set[str] | None = None, write_all: bool = True) -> dict[str, DataFrame]:
+                 only: set[str] | None = None, write_all: bool = True,
+                 orders: DataFrame | None = None) -> dict[str, DataFrame]:
     """Build the models (all of them, or those in ``only`` and what they depend
     on). With ``write_all`` every model is written once and later models read
     it back, which also cuts the lineage between steps; otherwise only the
-    models named in ``only`` are written and their inputs stay lazy."""
+    models named in ``only`` are written and their inputs stay lazy.
+
+    ``orders`` are the staged orders if they exist already. Events that can't be
+    staged are reported beside the staged ones, as ``stage_events_rejected``."""
     needs = {
         "stage_events": set(), "stage_orders": set(), "stage_users": set(),
         "snapshot_product_history": set(),
@@ -129,7 +166,7 @@ def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root
     built: dict[str, DataFrame] = {}
     steps = {
         "stage_events": lambda: staging.stage_events(events, run_at, source),
-        "stage_orders": lambda: staging.stage_orders(events, run_at, source),
+        "stage_orders": lambda: staging.stage_orders(events, run_at, source) if orders is None else orders,
         "stage_users": lambda: staging.stage_users(users, run_at, source),
         "snapshot_product_history": lambda: history.build_history(snapshots),
         "stage_products": lambda: staging.stage_products(
@@ -147,6 +184,8 @@ def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root
         if name in wanted:
             model = steps[name]()
             built[name] = write_model(model, root, name) if write_all or name in targets else model
+    if write_all or "stage_events" in targets:
+        write_model(staging.null_event_keys(events, source), root, "stage_events_rejected")
     return built
 
 
@@ -173,38 +212,50 @@ def refresh_warehouse(spark: SparkSession, sources_dir: str, root: str,
                             gate)
         loaded = {name: storage.read_parquet_or_none(spark, f"{root}/{name}") for name in INCREMENTAL_MODELS}
         return {name: table for name, table in loaded.items() if table is not None}
-    if events.isEmpty():
+    if gate not in ("enforce", "report"):
+        raise ValueError("gate must be 'enforce' or 'report'")
+    batch = store_batch(events, run_at, source)
+    if not batch.rows:
         return {}
-    checks = validate_order_batch(events, staging.stage_orders(events, run_at, source))
     if gate == "enforce":
-        quality.enforce(checks)
-    elif gate != "report":
-        raise ValueError("gate must be 'enforce' or 'report'")
-    written = {"checks": write_model(checks, root, "checks")}
-    written.update(build_models(events, tables.shop_users(spark, sources_dir),
+        quality.enforce(batch.checks)
+    written = {"checks": write_model(batch.checks, root, "checks")}
+    written.update(build_models(batch.landed, tables.shop_users(spark, sources_dir),
                                 tables.catalog_snapshots(spark, sources_dir), root, run_at,
-                                source))
+                                source, orders=batch.orders))
     return written
 
 
-def apply_snapshot_runs(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
-    """Advance a product history by every snapshot run newer than it holds.
+def update_history(snapshots: DataFrame, table: str, run: int) -> DataFrame:
+    """Advance the stored product history by the snapshots newer than it holds;
+    returns the versions that were open or have opened since.
 
-    Snapshot runs are few (one per catalog capture), so their times are
-    collected and applied in order.
+    Closed versions never change: each run appends its own, as ``closed/load_run=<n>``.
+    Only the open ones, at most one a product, are written again, as a new version of
+    ``open``. That comes last, so a run that stopped before it is simply redone.
     """
+    spark = snapshots.sparkSession
+    current = storage.read_latest(spark, f"{table}/open")
     if current is None:
-        return history.build_history(snapshots)
-    last = current.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
-    newer = snapshots if last is None else snapshots.filter(F.col("snapshot_at") > F.lit(last))
-    times = sorted(r[0] for r in newer.select("snapshot_at").distinct().collect())
-    hist = current
-    for t in times:
-        hist = history.apply_snapshot(hist, newer.filter(F.col("snapshot_at") == F.lit(t)))
-        # Cut the lineage per run so many runs do not build one long plan.
-        shared_dir(hist.sparkSession)
-        hist = hist.checkpoint(eager=True)
-    return hist
+        versions = history.build_history(snapshots)
+    else:
+        last = current.agg(F.unix_micros(F.max("valid_from"))).first()[0]
+        newer = snapshots if last is None else snapshots.filter(F.col("snapshot_at") > F.timestamp_micros(F.lit(last)))
+        if newer.isEmpty():
+            return current
+        versions = history.advance_history(current, newer)
+    versions = storage.checkpoint_table(versions, work_dir(spark, "product_history"))
+    closed = versions.filter(F.col("valid_to").isNotNull()).withColumn("load_run", F.lit(run))
+    storage.write_run_partition(closed, f"{table}/closed", "load_run")
+    storage.publish_version(versions.filter(F.col("valid_to").isNull()), f"{table}/open")
+    return versions
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored product history, or None before the first run."""
+    current = storage.read_latest(spark, f"{table}/open")
+    closed = storage.read_parquet_or_none(spark, f"{table}/closed")
+    return current if current is None or closed is None else current.unionByName(closed.drop("load_run"))
 
 
 INCREMENTAL_MODELS = ["stage_events", "stage_orders", "stage_users", "stage_products",
@@ -216,38 +267,33 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
                         source: str = DEFAULT_SOURCE, gate: str = "enforce") -> int:
     """Insert-only refresh of every model with what has landed since the last run.
 
-    A ledger remembers the landed files of earlier runs; their rows are left
-    out, and a run without new rows writes nothing. The first run loads
-    everything; later runs add only keys the model does not hold and never
-    update a row. Event-keyed models are partitioned by event date, so a run
-    reads only the dates its batch touches. Every purchase is a sale of its own,
-    also one that equals an earlier one; completed and failed orders are added
-    if no earlier row is equal. So runs add up to one full load. The product history advances by the new
-    snapshot runs and is published as a new version. The run commits by writing
-    its marker last; a run that stopped earlier is redone under the same number,
+    A ledger remembers the landed files of earlier runs; only newer lines are read,
+    once (see :mod:`tillroll.operators.landings` and :func:`store_batch`), and a run
+    without new lines writes nothing. The first run loads everything; later runs add
+    only keys the model does not hold and never update a row. Event-keyed models are
+    partitioned by event date, so a run reads only the dates its batch touches. Every
+    purchase is a sale of its own, also one that equals an earlier one; completed and
+    failed orders are added if no earlier row is equal. So runs add up to one full
+    load. The product history advances by the new snapshot runs. Events that can't be
+    staged are reported in ``stage_events_rejected``. The run commits by writing its
+    marker last; a run that stopped earlier is redone under the same number,
     replacing its own partitions. Returns the number of the last run.
     """
-    from tillroll.plans.ingest import append_run, load_run, read_loaded
+    from tillroll.plans.ingest import append_run, committed_runs, load_run, read_loaded
     prepare(spark)
-    runs = [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, f"{root}/_runs")
-            if d.startswith("run=")]
+    runs = committed_runs(spark, f"{root}/_runs")
     run = max(runs, default=0) + 1
-    if runs:
-        seen = spark.read.parquet(f"{root}/_files").filter(F.col("load_run").isin(runs)).select(
-            F.col("source_file").alias("_file"), F.col("landed_at").alias("_landed")).distinct()
-        events = events.join(seen, F.col("source_file").eqNullSafe(F.col("_file"))
-                             & F.col("landed_at").eqNullSafe(F.col("_landed")), "left_anti")
-    if events.isEmpty():
+    seen = spark.read.parquet(f"{root}/_files").filter(F.col("load_run") < run) if runs else None
+    new = landings.unseen_lines(events, seen)
+    batch = store_batch(new, run_at, source) if new is not None else None
+    if batch is None or not batch.rows:
         return run - 1
-    checks = validate_order_batch(events, staging.stage_orders(events, run_at, source))
     if gate == "enforce":
-        quality.enforce(checks)
-    storage.write_run_partition(checks.withColumn("load_run", F.lit(run)), f"{root}/checks",
-                                "load_run")
-
-    hist = write_model(apply_snapshot_runs(
-        storage.read_latest(spark, f"{root}/snapshot_product_history"), snapshots),
-        root, "snapshot_product_history")
+        quality.enforce(batch.checks)
+    storage.write_run_partition(batch.checks.withColumn("load_run", F.lit(run)), f"{root}/checks", "load_run")
+    storage.write_run_partition(staging.null_event_keys(batch.landed, source).withColumn("load_run", F.lit(run)),
+                                f"{root}/stage_events_rejected", "load_run")
+    versions = update_history(snapshots, f"{root}/snapshot_product_history", run)
 
     def table(name: str, like: DataFrame) -> DataFrame:
         return read_loaded(spark, f"{root}/{name}", like.schema).drop("load_run")
@@ -255,19 +301,18 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
     def day(df: DataFrame, name: str = "event_date") -> DataFrame:
         return df.withColumn(name, F.to_date("timestamp"))
 
-    # The staged batch feeds several models; keep it instead of re-reading
-    # and re-parsing the raw events for each (lost blocks are recomputed).
-    staged_events = day(staging.stage_events(events, run_at, source)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    staged_orders = day(staging.stage_orders(events, run_at, source), "order_date").persist(
+    # The staged events feed several models (lost blocks are recomputed).
+    staged_events = day(staging.stage_events(batch.landed, run_at, source)).persist(
         StorageLevel.MEMORY_AND_DISK)
+    staged_orders = day(batch.orders, "order_date")
     try:
         load_run(spark, staged_events, f"{root}/stage_events", ["event_sk"], run, "event_date")
         append_run(_unseen_orders(spark, staged_orders, f"{root}/stage_orders", run),
                    f"{root}/stage_orders", run, "order_date")
         staged_users = staging.stage_users(users, run_at, source)
         load_run(spark, staged_users, f"{root}/stage_users", ["user_id"], run)
-        staged_products = staging.stage_products(hist, run_at, source)
+        # Of products staged before, these are later versions, which change nothing.
+        staged_products = staging.stage_products(versions, run_at, source)
         load_run(spark, staged_products, f"{root}/stage_products", ["product_id"], run)
         load_run(spark, dimensions.dim_users(table("stage_users", staged_users)),
                  f"{root}/dim_users", ["user_id"], run)
@@ -285,8 +330,7 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
         append_run(orders_keyed.select(*facts.FACT_ORDER_COLUMNS, "order_date"), f"{root}/fact_order", run, "order_date")
     finally:
         staged_events.unpersist()
-        staged_orders.unpersist()
-    files = events.select("source_file", "landed_at").distinct().withColumn("load_run", F.lit(run))
+    files = landings.landed_files(batch.landed).withColumn("load_run", F.lit(run))
     storage.write_run_partition(files, f"{root}/_files", "load_run")
     spark.createDataFrame([(run,)], "run int").write.mode("overwrite").parquet(
         f"{root}/_runs/run={run}")
