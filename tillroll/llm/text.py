@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,3 +137,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def crc_bucket(column: str, parts: int):
     """The remainder of the CRC-32 of a column's text form: a fixed split of rows."""
     return F.crc32(F.col(column).cast("string")) % parts
+
+
+def sampled(hashed: Column, wanted: float, rows: int) -> Column:
+    """True for about ``wanted`` of ``rows`` rows, chosen by their 64-bit hash, for
+    tables of any size: however many rows there are, some are chosen."""
+    share = min(1.0, wanted / max(rows, 1))
+    return F.shiftrightunsigned(hashed, 2) <= F.lit(int(share * ((1 << 62) - 1)))

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.pieces import length_groups, prefix_hashes, span_rows, unique_spans
-from tillroll.llm.text import (add_columns, byte_table, crc_bucket, flat_bytes, per_text, slices,
-                               span_hashes, split_words)
+from tillroll.llm.text import (add_columns, byte_table, crc_bucket, flat_bytes, per_text, sampled,
+                               slices, span_hashes, split_words)
+from tillroll.session import work_dir
+from tillroll.sources.storage import checkpoint_table
 
 #: Letters that a character may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
@@ -185,6 +187,26 @@ def _evidence(batch: pa.RecordBatch, text_column: str, characters: np.ndarray, t
     return np.stack([np.log1p(hits), np.log1p(1000 * hits / np.maximum(np.diff(first), 1))], axis=1)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, texts: int = LABELLED_TEXTS, id_column: str = "doc_id",
+                   text_column: str = "text", label_column: str = "toxic") -> DataFrame:
+    """About ``texts`` different texts of ``docs`` with their label (0 or 1) in
+    ``labels``, to learn from.
+
+    Ids and hashes of the texts meet the labels and decide; only then are the chosen
+    texts read, so no text is shuffled. Texts without a label and labels without a
+    text are left out.
+    """
+    text, known = F.col(text_column), labels.select(id_column, F.col(label_column).cast("int").alias("toxic"))
+    marks = docs.filter(text.isNotNull()).select(id_column, F.xxhash64(text).alias("mark"))
+    different = marks.join(known.filter("toxic in (0, 1)"), id_column).groupBy("mark", "toxic").agg(F.min(id_column).alias("of"))
+    folder = work_dir(docs.sparkSession, "labelled-texts")
+    different = checkpoint_table(different, f"{folder}/marks")
+    chosen = different.filter(sampled(F.col("mark"), texts, different.count()))
+    # About ``texts`` short rows.
+    found = docs.join(F.broadcast(chosen), (F.col(id_column) == F.col("of")) & (F.xxhash64(text) == F.col("mark")))
+    return checkpoint_table(found.select(text.alias(text_column), F.col("toxic").alias(label_column)), f"{folder}/texts")
+
+
 def learn_toxicity(labelled: DataFrame, corpus: DataFrame, texts: int = LABELLED_TEXTS, text_column: str = "text",
                    label_column: str = "toxic") -> ToxicityModel:
     """A model from ``labelled`` texts (label 0 or 1) and the characters of ``corpus``.
@@ -200,8 +222,7 @@ def learn_toxicity(labelled: DataFrame, corpus: DataFrame, texts: int = LABELLED
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")).filter(
         "text is not null and toxic in (0, 1)")
     different = rows.select(F.xxhash64("text"), "toxic").distinct().count()
-    share = int(min(1.0, texts / max(different, 1)) * 1_000_000)
-    rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct().persist()
+    rows = rows.filter(sampled(F.xxhash64("text"), texts, different)).distinct().persist()
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         rows.unpersist()
@@ -286,7 +307,7 @@ def run_score_toxicity(spark, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(crc_bucket("doc_id", 5) == 0, F.lit(False))
-    model = learn_toxicity(docs.filter(~held_out).join(labels, "doc_id"), docs)
+    model = learn_toxicity(labelled_texts(docs.filter(~held_out), labels), docs)
     found = score_toxicity(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
