@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import add_columns
+from tillroll.llm.text import add_columns, sampled
 
 _RAW = "script|style|template|noscript|iframe|svg|textarea"
 _TOKEN = re.compile(
@@ -252,8 +252,7 @@ def train_labeller(pages: DataFrame, sample: int = TRAINING_PAGES, html_column:
     among those that name their main part (``article`` or ``main``). With none,
     it is trained on nothing but a small page of that form."""
     named = pages.select(F.col(html_column).alias("html")).filter(F.col(html_column).rlike(r"(?i)<(article|main)\b"))
-    share = min(1.0, 1.5 * sample / max(named.count(), 1))
-    rows = (named.filter(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = (named.filter(sampled(F.xxhash64("html"), 1.5 * sample, named.count()))
             .limit(sample).collect())  # at most ``sample`` pages to learn from
     found = [b for r in sorted(rows) if (b := blocks(r["html"]))]
     found = found or [blocks("<body><nav>Home</nav><article><h1>Title</h1><p>Some text.</p></article><footer>End</footer>")]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import add_columns, flat_bytes, slices
+from tillroll.llm.text import add_columns, flat_bytes, sampled, slices
 
 #: Kinds with their patterns, the group that holds the secret and its least length.
 PATTERNS = {
@@ -88,9 +88,7 @@ def learn_strings(texts: DataFrame, sample: int = SAMPLE_TEXTS, text_column: str
     other identifiers are ordinary. They come from about ``sample`` texts,
     chosen by a hash of the text.
     """
-    total = texts.count()
-    share = int(min(1.0, sample / max(total, 1)) * 1_000_000)
-    chosen = texts.select(F.col(text_column).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    chosen = texts.select(F.col(text_column).alias("text")).filter(sampled(F.xxhash64("text"), sample, texts.count()))
     counts = (chosen.mapInArrow(_sample_counts("text"), "label string, a long, b long, n long")
               .groupBy("label", "a", "b").agg(F.sum("n").alias("n")).toPandas())  # at most SIZE x SIZE for each label
     models = {}
