@@ -22,6 +22,7 @@ CASES = {
     "upsert_user_profiles": (ingest.run_upsert_user_profiles, ingest_sql.UPSERT_USER_PROFILES_SQL),
     "stage_events": (warehouse.run_stage_events, warehouse_sql.STAGE_EVENTS_SQL),
     "stage_orders": (warehouse.run_stage_orders, warehouse_sql.STAGE_ORDERS_SQL),
+    "repair_late_keys": (warehouse.run_repair_late_keys, warehouse_sql.REPAIR_LATE_KEYS_SQL),
     "product_report": (business.run_product_report, business.PRODUCT_REPORT_SQL),
     "user_report": (business.run_user_report, business.USER_REPORT_SQL),
     "number_purchases": (warehouse.run_number_purchases, warehouse_sql.NUMBER_PURCHASES_SQL),

@@ -46,6 +46,17 @@ def fact_order(staged_orders: DataFrame, dim_users: DataFrame, dim_product: Data
     return keyed.select(*FACT_ORDER_COLUMNS)
 
 
+def repair_product_keys(events: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Facts (with ``product_id``, ``product_sk`` and ``repaired``) whose missing
+    product key is filled in where the dimension has the product by now. Keys that
+    are set never change, and only facts without one meet the dimension."""
+    missing = F.col("product_sk").isNull()
+    known = dim_product.select("product_id", F.col("product_sk").alias("_found")).dropDuplicates(["product_id"])
+    late = events.filter(missing).join(known, "product_id", "left").withColumns({
+        "product_sk": F.col("_found"), "repaired": F.col("repaired") | F.col("_found").isNotNull()})
+    return events.filter(~missing).unionByName(late.select(*events.columns))
+
+
 def unmatched_dimension_keys(staged_events: DataFrame, dim_users: DataFrame,
                              dim_product: DataFrame) -> DataFrame:
     """Staged events whose user or product has no dimension row, counted per id.

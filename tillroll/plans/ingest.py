@@ -4,6 +4,7 @@ messages, loading catalogs, the wide event log and incremental loads."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -149,17 +150,17 @@ def load_wide_event_log(events: DataFrame) -> DataFrame:
 WIDE_LOG_KEY = ["timestamp", "user_id", "session_id"]
 
 
-def update_wide_event_log(spark: SparkSession, incoming: DataFrame, table: str, buckets: int = 64) -> None:
+def update_wide_event_log(spark: SparkSession, incoming: DataFrame, table: str, buckets: int = 16,
+                          order: Sequence[str] = ("landed_at", "source_file")) -> None:
     """Apply newly landed events to the wide log stored under ``table``.
 
-    The stored rows keep ``landed_at`` and ``source_file`` beside the 26 columns,
-    so a later landing of a key replaces the earlier row exactly as in a full
-    rebuild. Only the buckets that hold keys of the new events are rewritten (see
-    :mod:`tillroll.sources.buckets`).
+    The stored rows keep the ``order`` columns beside the 26 of the log, so a later
+    landing of a key replaces the earlier row exactly as in a full rebuild. Only the
+    buckets that hold keys of the new events are rewritten, ``buckets`` for each day
+    of event time (see :mod:`tillroll.sources.buckets`).
     """
-    order = ["landed_at", "source_file"]
-    fresh = routing.flatten_events(incoming, extra=order).select(*routing.WIDE_LOG_COLUMNS, *order)
-    upsert_buckets(spark, fresh, table, WIDE_LOG_KEY, order, buckets)
+    fresh = routing.flatten_events(incoming, extra=list(order)).select(*routing.WIDE_LOG_COLUMNS, *order)
+    upsert_buckets(spark, fresh, table, WIDE_LOG_KEY, list(order), buckets, time="timestamp")
 
 
 def read_wide_event_log(spark: SparkSession, table: str) -> DataFrame:
@@ -347,7 +348,7 @@ def run_load_wide_event_log(spark: SparkSession, root: str) -> DataFrame:
     updates."""
     prepare(spark)
     table = work_dir(spark, "wide_event_log") + "/ecomm_log"
-    update_wide_event_log(spark, tables.landed_events(spark, root), table, buckets=8)
+    update_wide_event_log(spark, tables.landed_events(spark, root), table, buckets=1)
     return read_wide_event_log(spark, table)
 
 

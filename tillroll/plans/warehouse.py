@@ -422,6 +422,24 @@ def _compose(spark: SparkSession, root: str, only: set[str]) -> dict[str, DataFr
     return out
 
 
+def run_repair_late_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Load the facts of the events before the incremental cut with the products
+    known by then; once later snapshots are in, fill in the product keys that were
+    missing. Either step publishes a complete version of the facts."""
+    prepare(spark)
+    cut, table = F.lit(INCREMENTAL_CUT), work_dir(spark, "repair_late_keys")
+    snapshots = tables.catalog_snapshots(spark, root)
+
+    def products(seen: DataFrame) -> DataFrame:
+        return dimensions.dim_product(staging.stage_products(history.build_history(seen), DEFAULT_RUN_AT))
+
+    staged = staging.stage_events(tables.landed_events(spark, root).filter(F.col("landed_at") < cut), DEFAULT_RUN_AT)
+    early = products(snapshots.filter(F.col("snapshot_at") < cut)).select("product_id", "product_sk")
+    loaded = staged.select("event_sk", "product_id").join(early, "product_id", "left")
+    loaded = write_model(loaded.select("event_sk", "product_id", "product_sk", F.lit(False).alias("repaired")), table, "fact_event")
+    return write_model(facts.repair_product_keys(loaded, products(snapshots)), table, "fact_event")
+
+
 def run_unmatched_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     m = _compose(spark, root, {"stage_events", "dim_users", "dim_product"})

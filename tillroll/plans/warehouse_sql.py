@@ -226,3 +226,11 @@ REFRESH_WAREHOUSE_SQL = (
     f"SELECT check_name AS step, rows, passed FROM ({VALIDATE_ORDER_BATCH_SQL})\n"
     + "".join(f"UNION ALL SELECT '{name}', count(*)::BIGINT, TRUE FROM ({sql})\n"
               for name, sql in REFRESH_MODELS))
+
+REPAIR_LATE_KEYS_SQL = f"""
+WITH seen AS (SELECT product_id, min(snapshot_at) AS first_at FROM catalog_snapshots GROUP BY 1),
+     landed_events AS (SELECT * FROM main.landed_events WHERE landed_at < TIMESTAMPTZ '2026-03-15 00:00:00+00')
+SELECT e.event_sk, e.product_id, md5(s.product_id || 'supabase') AS product_sk,
+       coalesce(s.first_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00', FALSE) AS repaired
+FROM ({STAGED_EVENTS}) e LEFT JOIN seen s ON e.product_id = s.product_id
+"""

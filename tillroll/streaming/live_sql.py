@@ -88,8 +88,14 @@ def item_field(name: str, value: str) -> str:
             THEN list_transform(json_extract(v, '$.details.items[*]'), lambda x: {value}) END AS {name}"""
 
 
-LAND_EVENT_STREAM_SQL = f"""
-SELECT {text_field('$.timestamp')} AS timestamp, {text_field('$.level')} AS level, {text_field('$.service')} AS service,
+# Well-formed messages as they are, others as empty objects.
+OBJECTS = f"""
+SELECT kafka_ts, kafka_partition, kafka_offset, TRUE AS parse_ok, CASE WHEN parse_ok THEN v ELSE '{{}}' END AS v
+FROM ({MESSAGES})
+"""
+
+ENVELOPE = f"""
+       {text_field('$.timestamp')} AS timestamp, {text_field('$.level')} AS level, {text_field('$.service')} AS service,
        {text_field('$.event_type')} AS event_type, {text_field('$.user_id')} AS user_id,
        {text_field('$.session_id')} AS session_id, {text_field('$.product_id')} AS product_id,
        {number_field('$.session_duration', 'BIGINT', INTEGER_TYPES)} AS session_duration,
@@ -108,5 +114,30 @@ SELECT {text_field('$.timestamp')} AS timestamp, {text_field('$.level')} AS leve
        {number_field('$.details.attempted_amount', 'DOUBLE', NUMBER_TYPES)} AS attempted_amount,
        {text_field('$.details.failed_at')} AS failed_at,
        {text_field('$.error_code')} AS error_code, {text_field('$.message')} AS message, {text_field('$.error_at')} AS error_at
-FROM (SELECT TRUE AS parse_ok, CASE WHEN parse_ok THEN v ELSE '{{}}' END AS v FROM ({MESSAGES}))
+"""
+
+LAND_EVENT_STREAM_SQL = f"SELECT {ENVELOPE} FROM ({OBJECTS})"
+
+LIVE_ERROR_ALERTS_SQL = f"""
+SELECT date_trunc('hour', kafka_ts) AS hour, list_sort(list(kafka_ts))[6] AS alert_at, count(*)::BIGINT AS errors
+FROM ({PARSED}) WHERE event_type = 'error' GROUP BY 1 HAVING count(*) > 5
+"""
+
+_ITEM = f"""{{'product_id': json_extract_string(x, '$.product_id'),
+             'quantity': CASE WHEN json_type(x, '$.quantity') IN {INTEGER_TYPES} THEN json_extract(x, '$.quantity')::BIGINT END}}"""
+
+LIVE_WIDE_EVENT_LOG_SQL = f"""
+SELECT t AS timestamp, user_id, session_id, product_id, event_type, level, service,
+       session_duration::INTEGER AS session_duration, device_type, geo_country, geo_city,
+       amount AS details_amount, payment_method AS details_payment_method, items AS details_items,
+       order_id AS details_order_id, query AS details_query, results_count::INTEGER AS details_results_count,
+       shipping_method AS details_shipping_method, delivery_estimate AS details_delivery_estimate,
+       completed_at AS details_completed_at, shipping_address AS details_shipping_address,
+       error_code, message, error_at, attempted_amount, failed_at
+FROM (SELECT *, try_strptime(timestamp, ['%Y-%m-%dT%H:%M:%S.%fZ', '%Y-%m-%dT%H:%M:%SZ']) AS t
+      FROM (SELECT kafka_ts, kafka_partition, kafka_offset, to_json({item_field('items', _ITEM).removesuffix(' AS items')})::VARCHAR AS items,
+                   {ENVELOPE} FROM ({OBJECTS})))
+WHERE t IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY t, user_id, session_id
+                           ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
 """
