@@ -86,8 +86,9 @@ def validate_order_batch(events: DataFrame, staged_orders: DataFrame) -> DataFra
     Fails when completed orders lack an order id or no order could be staged;
     empty raw input is a successful no-op, not a failure.
     """
-    counts = events.agg(*_input_counts()).crossJoin(staged_orders.agg(F.count(F.lit(1)).alias("orders")))
-    return _order_checks(counts)
+    counts = events.agg(*_input_counts()).unionByName(
+        staged_orders.agg(F.count(F.lit(1)).alias("orders")), allowMissingColumns=True)
+    return _order_checks(counts.agg(*[F.max(c).alias(c) for c in counts.columns]))
 
 
 def _order_checks(counts: DataFrame) -> DataFrame:
