@@ -69,7 +69,7 @@ def shingle_sets(texts: pa.Array, width: int) -> np.ndarray:
     return np.unique((owner[here] << np.uint64(48)) | (hashes >> np.uint64(16)))
 
 
-def _signer(id_column: str, width: int, schema: pa.Schema):
+def _signer(width: int, schema: pa.Schema):
     def sign(batches):
         for batch in slices(batches):
             keys = shingle_sets(batch.column("text"), width)
@@ -98,7 +98,7 @@ def _signer(id_column: str, width: int, schema: pa.Schema):
                 return pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1)))
 
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_column), pa.array(sizes), pa.array(digest[0].view(np.int64)),
+                [batch.column("id"), batch.column("print"), pa.array(sizes), pa.array(digest[0].view(np.int64)),
                  pa.array(digest[1].view(np.int64)), lists(bands.view(np.int64)), lists(np.concatenate(planes, axis=1))],
                 schema=schema)
     return sign
@@ -116,16 +116,14 @@ def _confirmer(width: int, percent: int):
 
 
 def _differences(width: int, percent: int):
-    """Rows (pivot, id, component, apart, spare, item): the shingles that only one
-    of a document and its pivot has.
+    """Rows (pivot, id, component, apart, far, room, item, added): the shingles
+    that only one of a document and its pivot has, and which of them has it.
 
     With t = ``percent`` / 100, let x lack R of the pivot's n shingles and have A
     others, and let s be the number of differences that x and y share. Counting
     intersection and union shows that x and y are linked if and only if
-    (1 + t) s >= (R + t A of x) + (R + t A of y) - (1 - t) n. A document y apart
-    from the pivot has R + t A > (1 - t) n, so a link of it with any x needs
-    s > (R + t A of x) / (1 + t). Thus x can leave out so many of its differences,
-    which is ``spare``, and one that y shares is still among the rest.
+    (1 + t) s >= (R + t A of x) + (R + t A of y) - (1 - t) n. A hundred times
+    R + t A is ``far``, and a hundred times (1 - t) n is ``room``.
     """
     names = ["pivot", "id", "component", "apart"]
 
@@ -135,12 +133,14 @@ def _differences(width: int, percent: int):
             missing, added = np.setdiff1d(pivots, own, assume_unique=True), np.setdiff1d(own, pivots, assume_unique=True)
             count = lambda keys: np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=batch.num_rows)
             n_missing, n_added = count(missing), count(added)
-            spare = (100 * n_missing + percent * n_added) // (100 + percent)
+            far = 100 * n_missing + percent * n_added
+            room = (100 - percent) * count(pivots)
             items = np.concatenate([missing, added])
             owner = (items >> np.uint64(48)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in names),
-                                              pa.array(spare[owner]), pa.array((items & _LOW).astype(np.int64))],
-                                             [*names, "spare", "item"])
+                                              pa.array(far[owner]), pa.array(room[owner]), pa.array((items & _LOW).astype(np.int64)),
+                                              pa.array((np.arange(len(items)) >= len(missing)).astype(np.int32))],
+                                             [*names, "far", "room", "item", "added"])
     return differ
 
 
@@ -163,28 +163,33 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents are linked when their shingle sets overlap by ``percent`` or more
     (intersection over union); ``component_id`` is the smallest id reachable by
     links and ``kept`` marks the document that bears it. Null and empty texts
-    have no shingles and are linked with nothing. Rows that share an id are one
-    document and all get its decision. A row without an id gets the component
-    of the texts equal to it, or null, and is then kept.
+    have no shingles and are linked with nothing. Rows that share an id are
+    compared each by its own text. A row without an id gets the component of its
+    text too, which is null, and the row kept, if no linked text has an id.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    fields = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("high", pa.int64()), ("low", pa.int64()),
-                        ("bands", pa.list_(pa.int64())), ("planes", pa.list_(pa.int64()))])
-    signed = checkpoint_table(source.mapInArrow(_signer("id", width, fields),
-                              "id long, n_shingles long, high long, low long, bands array<long>, planes array<long>"),
-                              f"{folder}/signed")
+    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                         F.xxhash64(text_column).alias("print"))
+    fields = pa.schema([("id", pa.int64()), ("print", pa.int64()), ("n_shingles", pa.int64()), ("high", pa.int64()),
+                        ("low", pa.int64()), ("bands", pa.list_(pa.int64())), ("planes", pa.list_(pa.int64()))])
+    signed = checkpoint_table(source.mapInArrow(_signer(width, fields), "id long, print long, n_shingles long, high long, "
+                                                "low long, bands array<long>, planes array<long>"), f"{folder}/signed")
+    # Equal sets are one class, numbered once written; the row with the least id lends it its text.
+    least = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "print"))
     classes = checkpoint_table(signed.filter("n_shingles > 0").groupBy("high", "low")
-                               .agg(F.min("id").alias("class")), f"{folder}/classes")
-    heads = signed.join(classes.filter("class is not null"), ["high", "low"]).filter("id = class")
+                               .agg(least.alias("row"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "planes")))
+                               .withColumn("class", F.monotonically_increasing_id()), f"{folder}/classes")
+    heads = classes.withColumn("id", F.col("class"))
     entries = heads.select("id", F.explode("bands").alias("band"))
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     entries = checkpoint_table(entries.join(crowded, "band").select("band", "id", "n"), f"{folder}/entries")
     members = entries.groupBy("id").agg(F.sum("n").alias("near"))
-    planes = checkpoint_table(heads.select("id", F.struct("n_shingles", "planes").alias("signature")).join(members, "id", "left_semi").dropDuplicates(["id"]),
+    planes = checkpoint_table(heads.select("id", F.struct("n_shingles", "planes").alias("signature")).join(members, "id", "left_semi"),
                               f"{folder}/planes")
-    texts = checkpoint_table(source.join(members, "id", "left_semi").dropDuplicates(["id"]), f"{folder}/texts")
+    lending = heads.join(members, "id", "left_semi").select(F.col("id").alias("class"), F.col("row.id").alias("of"), F.col("row.print").alias("print"))
+    texts = checkpoint_table(source.join(lending, source["id"].eqNullSafe(lending["of"]) & (source["print"] == lending["print"]))
+                             .select(F.col("class").alias("id"), "text").dropDuplicates(["id"]), f"{folder}/texts")
 
     def likely(pairs: DataFrame, at_least: int) -> DataFrame:
         x, y = (planes.select(F.col("id").alias(k), F.col("signature").alias(f"of_{k}")) for k in ("a", "b"))
@@ -222,18 +227,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     unsettled = around.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("any")).filter("n > 1 and any")
     around = checkpoint_table(around.join(unsettled.select("pivot"), "pivot"), f"{folder}/around")
     items = checkpoint_table(with_texts(around, "id", "pivot").mapInArrow(
-        _differences(width, percent), "pivot long, id long, component long, apart boolean, spare long, item long"), f"{folder}/differences")
-    # What most others share is left out, so that rare differences bring documents together.
-    common = items.filter("apart").groupBy("pivot", "item").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy("pivot", "id").orderBy(F.desc("n"), "item"))
-    ranked = checkpoint_table(items.join(common, ["pivot", "item"]).withColumn("rare", rank > F.col("spare")), f"{folder}/ranked")
-    x, y = (ranked.select("pivot", "item", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "apart", "rare"))) for side in "xy")
-    # Of two that are both apart, each can leave out its share, and one order is enough.
-    once = ~F.col("apart_x") | (F.col("rare_y") & (F.col("id_x") < F.col("id_y")))
-    sharing = (x.filter("rare_x").join(y.filter("apart_y"), ["pivot", "item"]).filter(once & (F.col("component_x") != F.col("component_y")))
+        _differences(width, percent), "pivot long, id long, component long, apart boolean, far long, room long, item long, added int"),
+        f"{folder}/differences")
+    # In one order for all, from what most others share to what few do, the last difference that two share has all
+    # others before it. Their numbers up to there must suffice for a link, so only rare differences bring documents together.
+    beyond = F.col("far") - F.col("room")
+    common = items.groupBy("pivot", "item").agg(F.count_if("apart").alias("n"), F.min(F.when(F.col("apart"), beyond)).alias("least_beyond"),
+                                                F.min(F.when(~F.col("apart"), F.col("far"))).alias("least_far")).filter("n > 0")
+    up_to = Window.partitionBy("pivot", "id").orderBy(F.desc("n"), "item").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (items.join(common, ["pivot", "item"]).withColumn("gains", F.sum("added").over(up_to))
+              .withColumn("losses", F.count(F.lit(1)).over(up_to) - F.col("gains")))
+    # What can't suffice even for the nearest document with this difference is left out before any two meet.
+    reach = (100 + percent) * (F.col("gains") + F.col("losses"))
+    ranked = checkpoint_table(ranked.filter((reach >= F.col("far") + F.col("least_beyond")) | (F.col("apart") & (reach >= beyond + F.col("least_far")))),
+                              f"{folder}/ranked")
+    x, y = (ranked.select("pivot", "item", "room", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "apart", "far", "gains", "losses"))) for side in "xy")
+    enough = (100 + percent) * (F.least("gains_x", "gains_y") + F.least("losses_x", "losses_y")) >= F.col("far_x") + F.col("far_y") - F.col("room")
+    once = ~F.col("apart_x") | (F.col("id_x") < F.col("id_y"))
+    sharing = (x.join(y.filter("apart_y").drop("room"), ["pivot", "item"]).filter(enough & once & (F.col("component_x") != F.col("component_y")))
                .select(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).distinct())
     found = checkpoint_table(joined(found, linked(sharing, "sharing")), f"{folder}/components")
-    classes = classes.join(found.withColumnRenamed("node", "class"), "class", "left").select("high", "low", F.coalesce("component", "class").alias("component_id"))
+    named = found.join(classes.select(F.col("class").alias("node"), F.col("row.id").alias("id")), "node")
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    found = found.join(least, "component").select(F.col("node").alias("class"), "component_id")
+    classes = classes.join(found, "class", "left").select("high", "low", F.coalesce("component_id", "row.id").alias("component_id"))
     return (signed.select("id", "n_shingles", "high", "low").join(classes, ["high", "low"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
             .select(F.col("id").alias(id_column), "n_shingles", "component_id",
