@@ -7,7 +7,7 @@ All but the last return the columns of the documents they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import find_benchmark_passages
@@ -19,6 +19,13 @@ from tillroll.session import work_dir
 from tillroll.sources.storage import checkpoint_table
 
 
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The documents with all columns that the operators don't read renamed, so
+    that none is replaced by an operator's result, and the columns that name them back."""
+    names = {c: c if c in ("doc_id", "text", "lang") else f"own_{k}" for k, c in enumerate(docs.columns)}
+    return docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())), [F.col(n).alias(c) for c, n in names.items()]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents in no known language: those without text or letters. The
     others get the language found; where no language can be learned, because no
@@ -26,27 +33,40 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     languages = learn_languages(docs)
     if not languages[0]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
+    docs, own = _set_aside(docs)
     found = identify_language(docs, languages).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(own)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, that with the least
-    id. Documents without an id are kept, and so are rows that share one."""
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near duplicates: that with the least
+    id, or any one if none has an id. Rows are judged by their own text, whether
+    they share an id or have none, and of equal rows one stays. Texts without
+    words are nobody's duplicates and all stay."""
+    docs, own = _set_aside(docs)
+    # Written once, so that every later step sees the same numbers.
+    rows = checkpoint_table(docs.withColumn("row", F.monotonically_increasing_id()), f"{work_dir(spark, 'rows')}/rows")
+    groups = near_duplicates(rows, "row").select("row", "component_id").join(rows.select("row", "doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first"))
+    dropped = groups.select("row").join(first.select(F.col("first.row").alias("row")), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select(own)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
+    docs, own = _set_aside(docs)
     found = find_benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.filter("n_hit = 0").select(docs.columns)
+    return found.filter("n_hit = 0").select(own)
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replaces secrets in the texts by a mark and keeps every document."""
-    found = redact_secrets(find_secrets(docs, learn_strings(docs)))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replaces secrets in the texts by a mark and keeps every document. A column
+    ``n_chars`` gets the new lengths."""
+    aside, own = _set_aside(docs)
+    found = redact_secrets(find_secrets(aside, learn_strings(aside))).select(own)
+    if "n_chars" not in docs.columns:
+        return found
+    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
