@@ -11,9 +11,10 @@ Texts with equal sets are one class with one representative. The documents of a
 band are compared with one pivot: a document that shares bands with most others
 and so lies in the middle of its group. Two documents that are
 linked with each other, but not both with the pivot, must differ from the pivot
-in the same shingles (see ``_differences``). Only documents that share such a
-difference are compared after that, so a group of any size costs a few
-comparisons per member, and no link between components is lost.
+in the same shingles (see ``_differences``). Only documents that share enough
+such differences are compared after that, and no link between components is lost.
+A group of near copies costs a few comparisons per member; a crowd of documents
+just too far from each other costs more, as many of its pairs share differences.
 """
 
 from __future__ import annotations
