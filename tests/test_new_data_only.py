@@ -54,6 +54,20 @@ def test_late_file_under_an_old_time_and_grown_file(spark, archive):
     assert users_of(landings.unseen_lines(archive(late + [line(10, "a", "u1")]), seen, lookback="3 days")) == ["u6"]
 
 
+def test_new_lines_are_found_without_a_shuffle(spark, archive):
+    old = [line(10, "a", "u1"), line(12, "b", "u2")]
+    found = landings.unseen_lines(archive(old + [line(20, "c", "u3"), line(21, "d", "u4")]), landings.landed_files(archive(old)))
+    assert users_of(found) == ["u3", "u4"]
+    assert "Join" not in plan_text(found) and "Exchange" not in plan_text(found)
+
+
+def test_files_begun_before_a_cut_are_whole(spark, archive):
+    rows = [line(10, "a", "u1"), line(16, "a", "u2"), line(None, "a", "u3"), line(16, "b", "u4"), line(12, "c", "u5"), line(None, "d", "u6")]
+    begun = landings.files_begun_before(archive(rows), F.lit(dt.datetime(2026, 3, 15, tzinfo=UTC)))
+    assert users_of(begun) == ["u1", "u2", "u3", "u5"]
+    assert "SortMergeJoin" not in plan_text(begun)
+
+
 def test_late_file_is_routed_once(spark, archive, tmp_path):
     out, state = f"{tmp_path}/routed", f"{tmp_path}/state"
     old = [line(10, "a"), line(15, "b")]
