@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.compare import plan_text
 from tests.conftest import data_dir
 from tests.rows import UTC, event, events_df, items
-from tillroll.operators import history, landings, staging
+from tillroll.functions.keys import surrogate_key
+from tillroll.operators import facts, history, landings, staging
 from tillroll.plans import ingest, warehouse
 from tillroll.sources import tables
 
@@ -68,6 +69,22 @@ def test_files_begun_before_a_cut_are_whole(spark, archive):
     assert "SortMergeJoin" not in plan_text(begun)
 
 
+def test_facts_meet_large_dimensions_without_a_shuffle(spark):
+    staged = staging.stage_events(events_df(spark, [event(user_id=u) for u in ("u1", "u2", "nobody")]), warehouse.DEFAULT_RUN_AT)
+    ids = spark.range(5000).select(F.concat(F.lit("u"), "id").alias("user_id"))
+    own = F.when(F.col("user_id") == "u2", "a key of its own").otherwise(surrogate_key("user_id", F.lit("supabase")))
+    dims = ids.withColumn("user_sk", own), ids.select(F.col("user_id").alias("product_id"), F.lit("-").alias("product_sk"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        got = facts.matched_keys(facts.match_dimensions(staged, *dims, "supabase"), "supabase")
+        assert "SortMergeJoin" not in plan_text(got)
+        want = facts.with_dimension_keys(staged, *dims, "supabase")
+        assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_late_file_is_routed_once(spark, archive, tmp_path):
     out, state = f"{tmp_path}/routed", f"{tmp_path}/state"
     old = [line(10, "a"), line(15, "b")]

@@ -29,7 +29,11 @@ def date_key(t, source: str = DEFAULT_SOURCE):
 
 def dim_date(staged_events: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """One row per distinct staged event instant (not per day) with calendar parts."""
-    instants = staged_events.select("timestamp").distinct()
+    return keyed_dates(staged_events.select("timestamp").distinct(), source)
+
+
+def keyed_dates(instants: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Distinct instants with their key and calendar parts."""
     parts = calendar_parts("timestamp")
     return instants.select(date_key("timestamp", source).alias("date_sk"), "timestamp",
                            *[c.alias(n) for n, c in parts.items()])

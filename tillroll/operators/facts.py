@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import surrogate_key
 from tillroll.operators.dimensions import date_key
 from tillroll.schemas import DEFAULT_SOURCE
+from tillroll.session import work_dir
+from tillroll.sources import storage
 
 
 FACT_EVENT_COLUMNS = ["event_sk", "user_sk", "product_sk", "date_sk", "event_type", "session_id",
@@ -34,6 +37,35 @@ def with_dimension_keys(staged: DataFrame, dim_users: DataFrame, dim_product: Da
     return keyed.withColumn("date_sk", date_key("timestamp", source))
 
 
+_LOOKUPS = {"user": ("user_id", "user_sk"), "product": ("product_id", "product_sk")}
+
+
+def match_dimensions(staged: DataFrame, dim_users: DataFrame, dim_product: DataFrame, source: str) -> DataFrame:
+    """Prepare stored staged rows for :func:`matched_keys`, without shuffling them.
+
+    A dimension's key is nearly always the one that its id gives. So only the distinct
+    ids meet the dimensions. Those that have no row or another key there are stored,
+    and the staged rows are joined with these few."""
+    for (kind, (name, key)), dim in zip(_LOOKUPS.items(), (dim_users, dim_product), strict=True):
+        known = dim.select(name, key).dropDuplicates([name])
+        odd = (staged.select(name).distinct().join(known, name, "left")
+               .filter(~F.col(key).eqNullSafe(surrogate_key(name, F.lit(source))))
+               .select(name, F.struct(key).alias(f"_{kind}")))
+        odd = storage.checkpoint_table(odd, work_dir(staged.sparkSession, f"other_{key}"))
+        staged = staged.join(odd, name, "left")
+    return staged
+
+
+def matched_keys(matched: DataFrame, source: str) -> DataFrame:
+    """The rows of :func:`match_dimensions` with the columns that
+    :func:`with_dimension_keys` adds."""
+    for kind, (name, key) in _LOOKUPS.items():
+        other = F.col(f"_{kind}")
+        matched = matched.withColumn(key, F.when(other.isNotNull(), other[key]).otherwise(
+            surrogate_key(name, F.lit(source)))).drop(f"_{kind}")
+    return matched.withColumn("date_sk", date_key("timestamp", source))
+
+
 def fact_event(staged_events: DataFrame, dim_users: DataFrame, dim_product: DataFrame,
                source: str = DEFAULT_SOURCE) -> DataFrame:
     keyed = with_dimension_keys(staged_events, dim_users, dim_product, source)

@@ -27,6 +27,10 @@ def audit_columns(source: str, run_at: dt.datetime | str) -> list[Column]:
     return [F.lit(source).alias("source"), ts.alias("created_at"), ts.alias("updated_at")]
 
 
+EVENT_COLUMNS = ["user_id", "product_id", "timestamp", "event_type", "session_id", "device_type",
+                 "geo_country", "geo_city"]
+
+
 def event_key(source: str = DEFAULT_SOURCE) -> Column:
     return surrogate_key("user_id", "product_id", key_text("timestamp"), "event_type",
                          F.lit(source))
@@ -61,13 +65,15 @@ def stage_events(events: DataFrame, run_at: dt.datetime | str,
     so the result is deterministic. The aggregation is partial (map-side), so
     even a very large group of copies is reduced before the shuffle.
     """
-    valid = valid_events(events, source).filter(F.col("event_sk").isNotNull())
+    # The key follows from the columns grouped by and is computed last, so it isn't shuffled.
     rest = F.min(F.struct("session_id", "device_type", "geo_country", "geo_city")).alias("r")
-    one = valid.groupBy("event_sk", "user_id", "product_id", "timestamp", "event_type").agg(rest)
-    return one.select(
-        "event_sk", "user_id", "product_id", "timestamp", "event_type",
-        "r.session_id", "r.device_type", "r.geo_country", "r.geo_city",
-        *audit_columns(source, run_at))
+    one = valid_events(events, source).groupBy("user_id", "product_id", "timestamp", "event_type").agg(rest)
+    return keyed_events(one.select("*", "r.*"), run_at, source)
+
+
+def keyed_events(events: DataFrame, run_at: dt.datetime | str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Distinct events with their key and audit columns."""
+    return events.select(event_key(source).alias("event_sk"), *EVENT_COLUMNS, *audit_columns(source, run_at))
 
 
 def null_event_keys(events: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -162,7 +168,12 @@ def stage_orders(events: DataFrame, run_at: dt.datetime | str,
     # A number of its own keeps each purchase apart, so one scan serves both kinds.
     own = F.when(F.col("status") == "Purchase", F.monotonically_increasing_id())
     staged = order_rows(events, require_payment_method).withColumn("_own", own).distinct()
-    return staged.select(order_key(source).alias("order_sk"), *ORDER_COLUMNS, "status",
+    return keyed_orders(staged, run_at, source)
+
+
+def keyed_orders(orders: DataFrame, run_at: dt.datetime | str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Order rows with their key and audit columns."""
+    return orders.select(order_key(source).alias("order_sk"), *ORDER_COLUMNS, "status",
                          *audit_columns(source, run_at))
 
 

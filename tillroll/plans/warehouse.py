@@ -103,8 +103,8 @@ def _order_checks(counts: DataFrame) -> DataFrame:
 
 
 class Batch(NamedTuple):
-    """What came in for a refresh, stored once: the landed lines, the orders staged
-    from them, the gate's checks, and the number of lines."""
+    """What came in for a refresh, stored once: the landed lines (the fields that the
+    models read), the orders staged from them, the gate's checks, and the number of lines."""
 
     landed: DataFrame
     orders: DataFrame
@@ -112,6 +112,12 @@ class Batch(NamedTuple):
     rows: int
 
 
+def _model_fields(landed: DataFrame) -> DataFrame:
+    details = F.struct(*[F.col(f"details.{c}") for c in ("order_id", "items", "amount", "payment_method")])
+    return landed.select("event_type", "user_id", "product_id", "timestamp", "session_id", "device_type",
+                         "geo_location", details.alias("details"), "landed_at", "source_file")
+
+
 def store_batch(landed: DataFrame, run_at=DEFAULT_RUN_AT, source: str = DEFAULT_SOURCE) -> Batch:
     """Write the incoming lines to the work area, so that all models read this copy
     and the archive is scanned once. The counts that the gate needs are taken while
@@ -119,13 +125,12 @@ def store_batch(landed: DataFrame, run_at=DEFAULT_RUN_AT, source: str = DEFAULT_
     spark = landed.sparkSession
     folder = work_dir(spark, "refresh_batch")
     lines, staged = Observation(), Observation()
-    landed.observe(lines, *_input_counts()).write.parquet(f"{folder}/landed")
-    stored = spark.read.schema(landed.schema).parquet(f"{folder}/landed")
+    stored = storage.checkpoint_table(_model_fields(landed).observe(lines, *_input_counts()), f"{folder}/landed")
     orders = staging.stage_orders(stored, run_at, source)
-    orders.observe(staged, F.count(F.lit(1)).alias("orders")).write.parquet(f"{folder}/orders")
+    stored_orders = storage.checkpoint_table(orders.observe(staged, F.count(F.lit(1)).alias("orders")), f"{folder}/orders")
     counts = {**lines.get, **staged.get}
     checks = _order_checks(spark.createDataFrame([tuple(counts.values())], [*counts]))
-    return Batch(stored, spark.read.schema(orders.schema).parquet(f"{folder}/orders"), checks, counts["input_rows"])
+    return Batch(stored, stored_orders, checks, counts["input_rows"])
 
 
 def duplicate_key_report(events: DataFrame, run_at=DEFAULT_RUN_AT,
@@ -175,11 +180,15 @@ def build_models(events: DataFrame, users: DataFrame, snapshots: DataFrame, root
         "dim_users": lambda: dimensions.dim_users(built["stage_users"]),
         "dim_product": lambda: dimensions.dim_product(built["stage_products"]),
         "dim_date": lambda: dimensions.dim_date(built["stage_events"], source),
-        "fact_event": lambda: facts.fact_event(built["stage_events"], built["dim_users"],
-                                               built["dim_product"], source),
-        "fact_order": lambda: facts.fact_order(built["stage_orders"], built["dim_users"],
-                                               built["dim_product"], source),
+        "fact_event": lambda: keyed("stage_events").select(*facts.FACT_EVENT_COLUMNS),
+        "fact_order": lambda: keyed("stage_orders").select(*facts.FACT_ORDER_COLUMNS),
     }
+
+    def keyed(staged: str) -> DataFrame:
+        inputs = built[staged], built["dim_users"], built["dim_product"], source
+        return (facts.matched_keys(facts.match_dimensions(*inputs), source) if write_all
+                else facts.with_dimension_keys(*inputs))
+
     targets = set(only or needs)
     for name in needs:
         if name in wanted:
