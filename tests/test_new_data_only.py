@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import plan_text
 from tests.conftest import data_dir
 from tests.rows import UTC, event, events_df, items
+from tillroll import schemas
 from tillroll.functions.keys import surrogate_key
 from tillroll.operators import facts, history, landings, staging
 from tillroll.plans import ingest, warehouse
@@ -85,6 +86,24 @@ def test_facts_meet_large_dimensions_without_a_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_one_event_a_key_over_all_runs_and_no_key_is_shuffled(spark, tmp_path):
+    # The first three have one key, as it joins user and product.
+    rows = [event(user_id="u1", product_id="23"), event(user_id="u12", product_id="3"),
+            event(user_id="u1", product_id="23", landed_at=dt.datetime(2026, 3, 20, tzinfo=UTC), source_file="b"),
+            event(user_id="u2", landed_at=dt.datetime(2026, 3, 20, tzinfo=UTC), source_file="b")]
+    catalogs = spark.createDataFrame([], schemas.USER), spark.createDataFrame([], schemas.CATALOG_SNAPSHOT)
+    root = f"{tmp_path}/warehouse"
+    for until in (2, 4):
+        warehouse.refresh_incremental(spark, events_df(spark, rows[:until]), *catalogs, root, gate="report")
+    for model in ("stage_events", "fact_event"):
+        loaded = spark.read.parquet(f"{root}/{model}")
+        assert sorted(r["load_run"] for r in loaded.collect()) == [1, 2]
+        assert loaded.select("event_sk").distinct().count() == 2
+    staged = staging.stage_events(events_df(spark, rows), warehouse.DEFAULT_RUN_AT)
+    exchange = next(x for x in plan_text(staged, "simple").splitlines() if "Exchange hashpartitioning" in x)
+    assert "event_sk" not in exchange
+
+
 def test_late_file_is_routed_once(spark, archive, tmp_path):
     out, state = f"{tmp_path}/routed", f"{tmp_path}/state"
     old = [line(10, "a"), line(15, "b")]

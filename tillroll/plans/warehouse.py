@@ -13,7 +13,6 @@ import datetime as dt
 import functools
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -311,35 +310,41 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
     def day(df: DataFrame, name: str = "event_date") -> DataFrame:
         return df.withColumn(name, F.to_date("timestamp"))
 
-    # The staged events feed several models (lost blocks are recomputed).
-    staged_events = day(staging.stage_events(batch.landed, run_at, source)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    def added(name: str, like: DataFrame) -> DataFrame:
+        return read_loaded(spark, f"{root}/{name}", like.schema).filter(F.col("load_run") == run)
+
+    # Models take what this run has added to the staged tables; keys are computed where
+    # rows are written, so that only short columns are shuffled.
+    staged_events = day(staging.stage_events(batch.landed, run_at, source))
     staged_orders = day(batch.orders, "order_date")
-    try:
-        load_run(spark, staged_events, f"{root}/stage_events", ["event_sk"], run, "event_date")
-        append_run(_unseen_orders(spark, staged_orders, f"{root}/stage_orders", run),
-                   f"{root}/stage_orders", run, "order_date")
-        staged_users = staging.stage_users(users, run_at, source)
-        load_run(spark, staged_users, f"{root}/stage_users", ["user_id"], run)
-        # Of products staged before, these are later versions, which change nothing.
-        staged_products = staging.stage_products(versions, run_at, source)
-        load_run(spark, staged_products, f"{root}/stage_products", ["product_id"], run)
-        load_run(spark, dimensions.dim_users(table("stage_users", staged_users)),
-                 f"{root}/dim_users", ["user_id"], run)
-        load_run(spark, dimensions.dim_product(table("stage_products", staged_products)),
-                 f"{root}/dim_product", ["product_id"], run)
-        dates = day(dimensions.dim_date(staged_events, source))
-        load_run(spark, dates, f"{root}/dim_date", ["date_sk"], run, "event_date")
-        users_dim = table("dim_users", dimensions.dim_users(staged_users))
-        products_dim = table("dim_product", staged_products)
-        events_keyed = facts.with_dimension_keys(staged_events, users_dim, products_dim, source)
-        load_run(spark, events_keyed.select(*facts.FACT_EVENT_COLUMNS, "event_date"),
-                 f"{root}/fact_event", ["event_sk"], run, "event_date")
-        added = read_loaded(spark, f"{root}/stage_orders", staged_orders.schema).filter(F.col("load_run") == run)
-        orders_keyed = facts.with_dimension_keys(added, users_dim, products_dim, source)
-        append_run(orders_keyed.select(*facts.FACT_ORDER_COLUMNS, "order_date"), f"{root}/fact_order", run, "order_date")
-    finally:
-        staged_events.unpersist()
+    append_run(_unseen_events(spark, batch.landed, staged_events, f"{root}/stage_events", run, source),
+               f"{root}/stage_events", run, "event_date",
+               lambda rows: day(staging.keyed_events(rows, run_at, source)))
+    append_run(_unseen_orders(spark, staged_orders, f"{root}/stage_orders", run, source),
+               f"{root}/stage_orders", run, "order_date",
+               lambda rows: day(staging.keyed_orders(rows, run_at, source), "order_date"))
+    new_events, new_orders = added("stage_events", staged_events), added("stage_orders", staged_orders)
+    staged_users = staging.stage_users(users, run_at, source)
+    load_run(spark, staged_users, f"{root}/stage_users", ["user_id"], run)
+    # Of products staged before, these are later versions, which change nothing.
+    staged_products = staging.stage_products(versions, run_at, source)
+    load_run(spark, staged_products, f"{root}/stage_products", ["product_id"], run)
+    load_run(spark, dimensions.dim_users(table("stage_users", staged_users)),
+             f"{root}/dim_users", ["user_id"], run)
+    load_run(spark, dimensions.dim_product(table("stage_products", staged_products)),
+             f"{root}/dim_product", ["product_id"], run)
+    append_run(_unseen_instants(spark, new_events, day(dimensions.dim_date(staged_events, source)), f"{root}/dim_date", run, source),
+               f"{root}/dim_date", run, "event_date", lambda rows: day(dimensions.keyed_dates(rows, source)))
+    users_dim = table("dim_users", dimensions.dim_users(staged_users))
+    products_dim = table("dim_product", staged_products)
+    append_run(facts.match_dimensions(new_events.drop("event_sk"), users_dim, products_dim, source),
+               f"{root}/fact_event", run, "event_date",
+               lambda rows: facts.matched_keys(rows, source).withColumn("event_sk", staging.event_key(source))
+               .select(*facts.FACT_EVENT_COLUMNS, "event_date"), placed=True)
+    append_run(facts.match_dimensions(new_orders.drop("order_sk"), users_dim, products_dim, source),
+               f"{root}/fact_order", run, "order_date",
+               lambda rows: facts.matched_keys(rows, source).withColumn("order_sk", staging.order_key(source))
+               .select(*facts.FACT_ORDER_COLUMNS, "order_date"), placed=True)
     files = landings.landed_files(batch.landed).withColumn("load_run", F.lit(run))
     storage.write_run_partition(files, f"{root}/_files", "load_run")
     spark.createDataFrame([(run,)], "run int").write.mode("overwrite").parquet(
@@ -347,15 +352,50 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, users: DataFrame
     return run
 
 
-def _unseen_orders(spark: SparkSession, staged: DataFrame, table: str, run: int) -> DataFrame:
+def _unseen_events(spark: SparkSession, landed: DataFrame, staged: DataFrame, table: str, run: int,
+                   source: str) -> DataFrame:
+    """Events to stage, one for each key that no earlier run has added. ``staged`` has
+    the columns of ``table``.
+
+    The key joins user and product without a separator, so they are joined here too:
+    what is equal in these three columns has the same key."""
+    same = ["timestamp", "event_type", "_who"]
+    who = F.concat("user_id", "product_id")
+    valid = staging.valid_events(landed, source).withColumn("_who", who)
+    rest = [c for c in staging.EVENT_COLUMNS if c not in same]
+    events = valid.groupBy(*same).agg(F.min(F.struct(*rest)).alias("_rest"))
+    if storage.exists(spark, table):
+        earlier = _earlier(spark, staged, table, run, "event_date", valid.select(F.to_date("timestamp")))
+        events = events.join(earlier.filter(F.col("source") == source).withColumn("_who", who).select(*same), same, "left_anti")
+    return events.select("timestamp", "event_type", "_rest.*", F.to_date("timestamp").alias("event_date"))
+
+
+def _unseen_instants(spark: SparkSession, events: DataFrame, dates: DataFrame, table: str, run: int,
+                     source: str) -> DataFrame:
+    """The instants of ``events`` that no earlier run has added to ``table``, which has
+    the columns of ``dates``."""
+    instants = events.select("timestamp").distinct()
+    if storage.exists(spark, table):
+        earlier = _earlier(spark, dates, table, run, "event_date", events.select("event_date"))
+        known = earlier.filter(F.col("date_sk") == dimensions.date_key("timestamp", source))
+        instants = instants.join(known.select("timestamp"), "timestamp", "left_anti")
+    return instants.withColumn("event_date", F.to_date("timestamp"))
+
+
+def _earlier(spark: SparkSession, like: DataFrame, table: str, run: int, date_col: str, dates: DataFrame) -> DataFrame:
+    """What earlier runs have added to ``table`` for the given dates, which are few."""
+    from tillroll.plans.ingest import read_loaded
+    days = [r[0] for r in dates.distinct().collect()]
+    return read_loaded(spark, table, like.schema).filter((F.col("load_run") < run) & F.col(date_col).isin(days))
+
+
+def _unseen_orders(spark: SparkSession, staged: DataFrame, table: str, run: int, source: str) -> DataFrame:
     """Purchases, all of them, and the other orders that no earlier run has added."""
     others = staged.filter(F.col("status") != "Purchase")
     if storage.exists(spark, table):
-        from tillroll.plans.ingest import read_loaded
-        dates = [r[0] for r in others.select("order_date").distinct().collect()]
-        same = ["order_date", "order_sk", *staging.ORDER_COLUMNS, "status"]
-        earlier = (read_loaded(spark, table, staged.schema).filter((F.col("load_run") < run) & F.col("order_date").isin(dates))
-                   .select(*[F.col(c).alias(f"_{c}") for c in same]))
+        same = ["order_date", *staging.ORDER_COLUMNS, "status"]
+        earlier = (_earlier(spark, staged, table, run, "order_date", others.select("order_date"))
+                   .filter(F.col("source") == source).select(*[F.col(c).alias(f"_{c}") for c in same]))
         equal = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same])
         others = others.join(earlier, equal, "left_anti")
     return others.unionByName(staged.filter(F.col("status") == "Purchase"))
